@@ -49,7 +49,7 @@ def write_new_days(df: DataFrame, path: str, day_col: str) -> DataFrame:
     done = existing_days(spark, path, day_col)
     todo = df.where(~F.col(day_col).cast("string").isin(done)) if done else df
     (
-        todo.write.mode("overwrite")
+        todo.repartition(F.col(day_col)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
         .parquet(path)
@@ -59,7 +59,12 @@ def write_new_days(df: DataFrame, path: str, day_col: str) -> DataFrame:
 
 def overwrite_days(df: DataFrame, path: str, day_col: str) -> None:
     """Replace the days present in ``df`` and keep every other day (idempotent reruns)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(path)
+    (
+        df.repartition(F.col(day_col)).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(day_col)
+        .parquet(path)
+    )
 
 
 def read_days_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -89,10 +94,11 @@ def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
     return reader.parquet(where)
 
 
-def replace_table(df: DataFrame, path: str, keep_if_empty: bool = False) -> str | None:
+def replace_table(df: DataFrame, path: str, keep_if_empty: bool = False, partition_by: str | None = None) -> str | None:
     """Write ``df`` as the next version of the table at ``path`` and return its folder.
 
-    With ``keep_if_empty`` an empty result leaves the current version in place.
+    With ``keep_if_empty`` an empty result leaves the current version in place. With
+    ``partition_by`` the version is laid out by that (day) column, one file per day.
     """
     spark = df.sparkSession
     if keep_if_empty and df.isEmpty():
@@ -100,7 +106,10 @@ def replace_table(df: DataFrame, path: str, keep_if_empty: bool = False) -> str
     existing = sorted(_children(spark, f"{path}/{VERSIONS}"))
     nxt = int(existing[-1]) + 1 if existing else 1
     target = f"{path}/{VERSIONS}/{nxt:08d}"
-    df.write.mode("errorifexists").parquet(target)
+    writer = (df.repartition(F.col(partition_by)) if partition_by else df).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(target)
     return target
 
 
