@@ -9,7 +9,7 @@ exact rank so that no run ever sits in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions.expr import (
@@ -129,25 +129,23 @@ def revenue_impact(summary: DataFrame, n: int, horizon: int = 30) -> DataFrame:
 def ab_test_report(summary: DataFrame, n: int, horizon: int = 30, alpha: float = 0.05) -> DataFrame:
     """One row per arm with its counts, rates and revenue, plus the report-wide lifts, tests and
     impact repeated on both rows (null when an arm is missing or a margin is zero)."""
-    wide = _tests(_impact(arms_wide(summary), n, horizon), alpha)
+    both_arms = Window.partitionBy()  # spans the two arm rows only
+    wide = summary
+    for a in ("A", "B"):
+        for c in ("impressions", "clicks", "conversions", "ad_revenue"):
+            wide = wide.withColumn(f"{c}_{a.lower()}", F.max(F.when(F.col("arm") == a, F.col(c))).over(both_arms))
+    wide = _tests(_impact(wide, n, horizon), alpha)
     both = F.col("impressions_a").isNotNull() & F.col("impressions_b").isNotNull()
-    report = wide.select(
+    return wide.select(
+        "arm", "impressions", "clicks", "conversions", "ad_revenue",
+        ratio("clicks", "impressions").alias("ctr"), ratio("conversions", "clicks").alias("cvr"),
         *[F.when(both, F.col(c)).alias(c) for c in (
             "ctr_lift_pct", "cvr_lift_pct", "ctr_chi2", "ctr_p_value", "cvr_chi2", "cvr_p_value")],
-        F.when(both, F.col("daily_revenue_a")).alias("daily_revenue_a"),
-        F.when(both, F.col("daily_revenue_b")).alias("daily_revenue_b"),
+        F.when(both, F.when(F.col("arm") == "A", F.col("daily_revenue_a")).otherwise(F.col("daily_revenue_b"))).alias(
+            "daily_revenue"),
         F.when(both, F.col("uplift")).alias("uplift_30d"),
         F.when(both, F.col("uplift_pct")).alias("uplift_pct"),
     )
-    per_arm = summary.withColumn("ctr", ratio("clicks", "impressions")).withColumn("cvr", ratio("conversions", "clicks"))
-    # the report is a single row: broadcasting it is bounded by construction
-    joined = per_arm.withColumn("__one", F.lit(1)).join(F.broadcast(report.withColumn("__one", F.lit(1))), "__one", "left")
-    return joined.select(
-        "arm", "impressions", "clicks", "conversions", "ad_revenue", "ctr", "cvr",
-        "ctr_lift_pct", "cvr_lift_pct", "ctr_chi2", "ctr_p_value", "cvr_chi2", "cvr_p_value",
-        F.when(F.col("arm") == "A", F.col("daily_revenue_a")).otherwise(F.col("daily_revenue_b")).alias("daily_revenue"),
-        "uplift_30d", "uplift_pct",
-    )
 
 
 def treatment_frame(marketing: DataFrame) -> DataFrame:
@@ -223,8 +221,6 @@ def placebo_effects(df: DataFrame, runs: int = 20, seed: int = 42, treatment: st
 def combine_causal(effect: DataFrame, placebo: DataFrame) -> DataFrame:
     """ATE with its significance, plus the mean placebo effect and the robustness verdict
     (|placebo| < 0.2 |ATE|; null when the ATE is 0)."""
-    mean = placebo.agg(F.avg("placebo_effect").alias("placebo_mean"))
-    # both sides are single rows
-    out = effect.withColumn("__one", F.lit(1)).join(F.broadcast(mean.withColumn("__one", F.lit(1))), "__one")
+    out = effect.withColumn("placebo_mean", placebo.agg(F.avg("placebo_effect")).scalar())
     robust = F.when(F.col("ate") != 0, F.abs(F.col("placebo_mean")) < F.lit(0.2) * F.abs(F.col("ate")))
     return out.select("ate", "std_error", "p_value", "placebo_mean", robust.alias("robust"))

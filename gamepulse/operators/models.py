@@ -60,9 +60,8 @@ def f1_positive(df: DataFrame, score: str = "score", label: str = "label", thres
 
 def classification_metrics(df: DataFrame, score: str = "score", label: str = "label", threshold: float = 0.5) -> DataFrame:
     """ROC AUC, positive-class F1 and class counts in one row."""
-    auc = roc_auc(df, score, label).withColumn("__one", F.lit(1))
-    f1 = f1_positive(df, score, label, threshold).withColumn("__one", F.lit(1))
-    return auc.join(f1, "__one").select("auc", "f1", "positives", "negatives")  # one row each
+    f1 = f1_positive(df, score, label, threshold).scalar()
+    return roc_auc(df, score, label).select("auc", f1.alias("f1"), "positives", "negatives")
 
 
 def regression_metrics(df: DataFrame, prediction: str = "prediction", target: str = "target") -> DataFrame:
