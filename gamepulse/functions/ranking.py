@@ -41,35 +41,91 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(r, cond, "inner").drop(*[f"__r_{k}" for k in keys])
 
 
-def running_sum(
+def running_sums(
     df: DataFrame,
     part_cols: list[str],
     bucket: Column,
     order_cols: list,
-    value: Column | None = None,
-    name: str = "running",
+    values: dict[str, Column | None],
 ) -> DataFrame:
-    """Add ``name`` = inclusive running sum of ``value`` (default 1, i.e. the row number) over
-    ``partitionBy(part_cols).orderBy(order_cols)``.
+    """Add one inclusive running sum per entry of ``values`` (name -> value; None counts rows)
+    over ``partitionBy(part_cols).orderBy(order_cols)``, all in the same pass.
 
     ``bucket`` must be non-decreasing along ``order_cols`` within a group.
     """
-    value = F.lit(1) if value is None else value
-    tmp = df.withColumn("__bucket", bucket).withColumn("__value", value)
-    totals = tmp.groupBy(*part_cols, "__bucket").agg(F.sum("__value").alias("__total"))
+    names = list(values)
+    tmp = df.withColumn("__bucket", bucket)
+    for i, n in enumerate(names):
+        tmp = tmp.withColumn(f"__v{i}", F.lit(1) if values[n] is None else values[n])
+    totals = tmp.groupBy(*part_cols, "__bucket").agg(*[F.sum(f"__v{i}").alias(f"__t{i}") for i in range(len(names))])
     before = Window.partitionBy(*part_cols).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("__offset", F.coalesce(F.sum("__total").over(before), F.lit(0))).drop("__total")
+    offsets = totals.select(
+        *part_cols, "__bucket",
+        *[F.coalesce(F.sum(f"__t{i}").over(before), F.lit(0)).alias(f"__o{i}") for i in range(len(names))],
+    )
     inner = (
         Window.partitionBy(*part_cols, "__bucket")
         .orderBy(*order_cols)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     joined = _null_safe_join(tmp, offsets, [*part_cols, "__bucket"])
-    return joined.withColumn(name, F.col("__offset") + F.sum("__value").over(inner)).drop(
-        "__bucket", "__value", "__offset"
-    )
+    for i, n in enumerate(names):
+        joined = joined.withColumn(n, F.col(f"__o{i}") + F.sum(f"__v{i}").over(inner))
+    return joined.drop("__bucket", *[f"__v{i}" for i in range(len(names))], *[f"__o{i}" for i in range(len(names))])
+
+
+def running_sum(
+    df: DataFrame,
+    part_cols: list[str],
+    bucket: Column,
+    order_cols: list,
+    value: Column | None = None,
+    name: str = "running",
+) -> DataFrame:
+    """Add ``name`` = inclusive running sum of ``value`` (default 1, i.e. the row number) over
+    ``partitionBy(part_cols).orderBy(order_cols)``, bucketed (see module doc)."""
+    return running_sums(df, part_cols, bucket, order_cols, {name: value})
 
 
 def exact_rank(df: DataFrame, part_cols: list[str], bucket: Column, order_cols: list, name: str = "rank") -> DataFrame:
     """``row_number()`` over ``partitionBy(part_cols).orderBy(order_cols)``, bucketed (see module doc)."""
     return running_sum(df, part_cols, bucket, order_cols, None, name)
+
+
+def sum_of_lowest(
+    df: DataFrame,
+    part_cols: list[str],
+    bucket: Column,
+    order_cols: list,
+    value: Column,
+    quota: DataFrame,
+    name: str = "total",
+) -> DataFrame:
+    """Per group of ``quota`` (``part_cols`` plus ``k``): the sum of ``value`` over the ``k`` rows
+    that come first in ``order_cols`` within the group.
+
+    Only a histogram of (group, bucket) counts and sums is shuffled, plus the rows of the one
+    bucket per group that straddles the k-th row; every other row is settled by its bucket alone.
+    ``bucket`` must be non-decreasing along ``order_cols``.
+    """
+    tmp = df.withColumn("__b", bucket).withColumn("__v", value)
+    hist = tmp.groupBy(*part_cols, "__b").agg(F.count(F.lit(1)).alias("__n"), F.sum("__v").alias("__s"))
+    before = Window.partitionBy(*part_cols).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0))).join(quota, part_cols)
+    full = hist.where(F.col("__before") + F.col("__n") <= F.col("k")).groupBy(*part_cols).agg(
+        F.sum("__s").alias("__full")
+    )
+    straddle = hist.where((F.col("__before") < F.col("k")) & (F.col("__before") + F.col("__n") > F.col("k"))).select(
+        *part_cols, "__b", (F.col("k") - F.col("__before")).alias("__left")
+    )
+    inner = Window.partitionBy(*part_cols).orderBy(*order_cols)
+    partial = (
+        tmp.join(straddle, [*part_cols, "__b"])
+        .withColumn("__r", F.row_number().over(inner))
+        .where(F.col("__r") <= F.col("__left"))
+        .groupBy(*part_cols)
+        .agg(F.sum("__v").alias("__part"))
+    )
+    return quota.join(full, part_cols, "left").join(partial, part_cols, "left").select(
+        *part_cols, (F.coalesce("__full", F.lit(0)) + F.coalesce("__part", F.lit(0))).alias(name)
+    )

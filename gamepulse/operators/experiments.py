@@ -20,7 +20,7 @@ from gamepulse.functions.expr import (
     ratio,
     yates_chi2,
 )
-from gamepulse.functions.ranking import exact_rank, hash_bucket, seeded_hash
+from gamepulse.functions.ranking import hash_bucket, seeded_hash, sum_of_lowest
 from gamepulse.sources.tables import as_date
 
 
@@ -69,6 +69,15 @@ def ab_rates(summary: DataFrame) -> DataFrame:
     return _rates(arms_wide(summary)).select("ctr_a", "ctr_b", "cvr_a", "cvr_b", "ctr_lift_pct", "cvr_lift_pct")
 
 
+def rates_long(summary: DataFrame) -> DataFrame:
+    """Per-arm CTR and CVR melted into (arm, metric, value) rows, the shape a grouped bar chart
+    of the two rates wants."""
+    rates = summary.select(
+        "arm", ratio("clicks", "impressions").alias("ctr"), ratio("conversions", "clicks").alias("cvr")
+    )
+    return rates.unpivot("arm", ["ctr", "cvr"], "metric", "value")
+
+
 def _tests(wide: DataFrame, alpha: float = 0.05) -> DataFrame:
     w = wide
     both = F.col("impressions_a").isNotNull() & F.col("impressions_b").isNotNull()
@@ -191,7 +200,8 @@ def placebo_effects(df: DataFrame, runs: int = 20, seed: int = 42, treatment: st
     """Re-estimate the effect under ``runs`` random reassignments that keep the treated count.
 
     In run r, the rows with the ``treated`` smallest values of hash(seed, r, row content) are
-    treated. Ranking uses the bucketed exact rank, so each run is spread over many tasks.
+    treated. Per run, only a histogram over hash buckets and the rows of the single bucket that
+    holds the cut-off are shuffled (``sum_of_lowest``), so the cost stays close to one scan.
     """
     key_cols = key_cols or [c for c in df.columns if c not in (treatment, outcome)]
     totals = df.agg(
@@ -199,20 +209,20 @@ def placebo_effects(df: DataFrame, runs: int = 20, seed: int = 42, treatment: st
         F.sum(F.col(treatment)).cast("long").alias("treated"),
         F.sum(F.col(outcome)).cast("long").alias("outcomes"),
     )
+    runs_df = totals.select(F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run"), "rows", "treated", "outcomes")
     per_run = df.select(
         F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run"),
         F.col(outcome).alias("y"),
         *[F.col(c) for c in key_cols],
+    ).withColumn("h", seeded_hash(seed, F.col("run"), *key_cols))
+    sums = sum_of_lowest(
+        per_run, ["run"], hash_bucket("h"), [F.col("h"), *[F.col(c) for c in key_cols]], F.col("y").cast("long"),
+        runs_df.select("run", F.col("treated").alias("k")), "y1",
     )
-    per_run = per_run.withColumn("h", seeded_hash(seed, F.col("run"), *key_cols))
-    ranked = exact_rank(per_run, ["run"], hash_bucket("h"), [F.col("h"), *[F.col(c) for c in key_cols]], "r")
-    assigned = ranked.where(F.col("r") <= totals.select("treated").scalar())
-    sums = assigned.groupBy("run").agg(F.sum("y").cast("double").alias("y1"))
-    runs_df = totals.select(F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run"), "rows", "treated", "outcomes")
     res = runs_df.join(sums, "run", "left")
     n1 = F.col("treated").cast("double")
     n0 = (F.col("rows") - F.col("treated")).cast("double")
-    y1 = F.coalesce(F.col("y1"), F.lit(0.0))
+    y1 = F.coalesce(F.col("y1"), F.lit(0)).cast("double")
     effect = F.when((n1 > 0) & (n0 > 0), y1 / n1 - (F.col("outcomes") - y1) / n0)
     return res.select(F.col("run").cast("int").alias("run"), F.col("treated").cast("long").alias("treated"),
                       effect.alias("placebo_effect"))

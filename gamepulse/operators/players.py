@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamepulse.functions.ranking import running_sum
+from gamepulse.functions.ranking import running_sum, running_sums
 from gamepulse.sources.tables import as_date
 
 SNAPSHOT_COLUMNS = [
@@ -82,18 +82,17 @@ def purchase_sequence(purchases: DataFrame, compat: bool = False) -> DataFrame:
     """
     day_num = F.datediff(F.col("purchase_date"), F.lit(dt.date(1970, 1, 1)))
     order = [F.col("purchase_date"), F.col("purchase_id")]
-    seq = running_sum(purchases, ["user_id"], day_num, order, None, "payment_count")
+    amount = F.col("purchase_amount").cast("decimal(38,4)")
     if compat:
+        seq = running_sum(purchases, ["user_id"], day_num, order, None, "payment_count")
         w = (
             Window.partitionBy("user_id", "purchase_date")
             .orderBy("purchase_id")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        seq = seq.withColumn("cumulative_amount", F.sum(F.col("purchase_amount").cast("decimal(38,4)")).over(w))
+        seq = seq.withColumn("cumulative_amount", F.sum(amount).over(w))
     else:
-        seq = running_sum(
-            seq, ["user_id"], day_num, order, F.col("purchase_amount").cast("decimal(38,4)"), "cumulative_amount"
-        )
+        seq = running_sums(purchases, ["user_id"], day_num, order, {"payment_count": None, "cumulative_amount": amount})
     return seq.select(
         *purchases.columns,
         F.col("payment_count").cast("long").alias("payment_count"),

@@ -26,6 +26,11 @@ def ab_rates(spark: SparkSession, root: str, as_of=AS_OF, n: int = 90) -> DataFr
     return ops.ab_rates(ab_summary(spark, root, as_of, n))
 
 
+def ab_rates_long(spark: SparkSession, root: str, as_of=AS_OF, n: int = 90) -> DataFrame:
+    """CTR and CVR of each arm as (arm, metric, value) rows."""
+    return ops.rates_long(ab_summary(spark, root, as_of, n))
+
+
 def ab_significance(spark: SparkSession, root: str, as_of=AS_OF, n: int = 90, alpha: float = 0.05) -> DataFrame:
     """Yates-corrected chi-square tests of the CTR and CVR differences."""
     return ops.ab_significance(ab_summary(spark, root, as_of, n), alpha)
@@ -83,6 +88,12 @@ _WIDE = f"""
  FROM ({AB_SUMMARY_SQL}) s)
 """
 
+AB_RATES_LONG_SQL = f"""
+SELECT arm, 'ctr' AS metric, clicks::DOUBLE / impressions AS value FROM ({AB_SUMMARY_SQL}) s
+UNION ALL
+SELECT arm, 'cvr', CASE WHEN clicks > 0 THEN conversions::DOUBLE / clicks END FROM ({AB_SUMMARY_SQL}) s
+"""
+
 AB_RATES_SQL = f"""
 WITH w AS (SELECT ca::DOUBLE / ia AS ctr_a, cb::DOUBLE / ib AS ctr_b,
                   CASE WHEN ca > 0 THEN va::DOUBLE / ca END AS cvr_a,

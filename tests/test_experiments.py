@@ -9,6 +9,7 @@ from gamepulse.plans import experiments
 def test_ab_sql(spark, sf):
     assert_same_rows(experiments.ab_summary(spark, sf), experiments.AB_SUMMARY_SQL, sf)
     assert_same_rows(experiments.ab_rates(spark, sf), experiments.AB_RATES_SQL, sf)
+    assert_same_rows(experiments.ab_rates_long(spark, sf), experiments.AB_RATES_LONG_SQL, sf)
     assert_same_rows(experiments.ab_significance(spark, sf), experiments.AB_SIGNIFICANCE_SQL, sf)
     assert_same_rows(experiments.revenue_impact(spark, sf), experiments.REVENUE_IMPACT_SQL, sf)
     assert_same_rows(experiments.treatment_effect(spark, sf), experiments.TREATMENT_EFFECT_SQL, sf)

@@ -36,3 +36,18 @@ def test_day_filter_and_columns_reach_scan(spark, sf):
 def test_kpi_scan_reads_only_needed_columns(spark, sf):
     plan = _plan(kpi.daily_game_metrics(spark, sf))
     assert "ReadSchema: struct<user_id:string,event_date:date,login_yn:boolean,gacha_try_count:bigint>" in plan
+
+
+def test_sum_of_lowest_matches_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    from gamepulse.functions.ranking import hash_bucket, seeded_hash, sum_of_lowest
+
+    rows = spark.range(5000).select(
+        (F.col("id") % 3).alias("g"), F.col("id").alias("key"), (F.col("id") % 7).alias("v")
+    ).withColumn("h", seeded_hash(42, "key"))
+    quota = spark.createDataFrame([(0, 10), (1, 1000), (2, 5000)], "g long, k long")
+    got = {r.g: r.total for r in sum_of_lowest(rows, ["g"], hash_bucket("h", 6), [F.col("h"), F.col("key")], F.col("v"), quota).collect()}
+    data = sorted(rows.collect(), key=lambda r: (r.h, r.key))
+    for g, k in ((0, 10), (1, 1000), (2, 5000)):
+        assert got[g] == sum(r.v for r in [r for r in data if r.g == g][:k])
