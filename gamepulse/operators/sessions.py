@@ -23,42 +23,54 @@ def _micros(c) -> F.Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c.cast("timestamp_ntz"))
 
 
+def _from_micros(c) -> F.Column:
+    return F.timestamp_add("MICROSECOND", c, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
 def sessionize(events: DataFrame, gap_minutes: int = 30, user: str = "user_id", ts: str = "ts") -> DataFrame:
     """Cut each user's events into sessions at pauses of at least ``gap_minutes``.
 
     An event opens a session when the previous event of the same user is at least the gap
-    earlier (events with equal timestamps stay together). The previous event is found inside the
-    user-hour bucket, or for a bucket's first event, from the latest event of the user's previous
-    non-empty bucket. Session numbers are the running count of openings, bucketed the same way.
+    earlier; events with equal timestamps stay together. Work is done per user-hour bucket: one
+    window finds each event's predecessor inside its bucket, a summary per bucket (first and
+    last event, openings inside) is stitched across the user's buckets by a small window, and the
+    summary is joined back to number the sessions. The events are shuffled once, by (user, hour).
     """
     gap = gap_minutes * 60 * 1_000_000
-    e = events.where(F.col(user).isNotNull() & F.col(ts).isNotNull()).select(
-        F.col(user).alias("u"), F.col(ts).alias("t")
-    ).withColumn("us", _micros("t")).withColumn("b", F.floor(F.col("us") / F.lit(3_600_000_000)))
-
-    buckets = e.groupBy("u", "b").agg(F.max("us").alias("last_us"))
-    prev_bucket = Window.partitionBy("u").orderBy("b")
-    buckets = buckets.withColumn("prev_last", F.lag("last_us").over(prev_bucket))
-
-    in_bucket = Window.partitionBy("u", "b").orderBy("us")
-    e = e.join(buckets.select("u", "b", "prev_last"), ["u", "b"])
-    prev = F.coalesce(F.lag("us").over(in_bucket), F.col("prev_last"))
-    e = e.withColumn("opens", F.when(prev.isNull() | (F.col("us") - prev >= gap), 1).otherwise(0))
-
-    opens = e.groupBy("u", "b").agg(F.sum("opens").alias("n_open"))
-    before = Window.partitionBy("u").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    opens = opens.withColumn("offset", F.coalesce(F.sum("n_open").over(before), F.lit(0)))
+    rows = (
+        events.where(F.col(user).isNotNull() & F.col(ts).isNotNull())
+        .select(F.col(user).alias("u"), _micros(ts).alias("us"))
+        .withColumn("b", F.floor(F.col("us") / F.lit(3_600_000_000)))
+        .withColumn("prev", F.lag("us").over(Window.partitionBy("u", "b").orderBy("us")))
+    )
+    inner_open = F.col("prev").isNotNull() & (F.col("us") - F.col("prev") >= gap)
+    buckets = rows.groupBy("u", "b").agg(
+        F.min("us").alias("first_us"), F.max("us").alias("last_us"), F.count_if(inner_open).alias("inner_opens")
+    )
+    by_bucket = Window.partitionBy("u").orderBy("b")
+    prev_last = F.lag("last_us").over(by_bucket)
+    buckets = buckets.withColumn(
+        "first_opens", F.when(prev_last.isNull() | (F.col("first_us") - prev_last >= gap), 1).otherwise(0)
+    ).withColumn("opens_here", F.col("inner_opens") + F.col("first_opens"))
+    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.withColumn("offset", F.coalesce(F.sum("opens_here").over(before), F.lit(0)))
+
+    opens = F.when(F.col("prev").isNull(), F.col("first_opens")).otherwise(F.when(inner_open, 1).otherwise(0))
+    # a left join adds no inferred filters, so both uses of `rows` share one shuffle
+    numbered = rows.join(buckets.select("u", "b", "first_opens", "offset"), ["u", "b"], "left").withColumn("opens", opens)
     # among equal timestamps the opening event goes first, so they all share its session
-    running = Window.partitionBy("u", "b").orderBy("us", F.col("opens").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    e = e.join(opens.select("u", "b", "offset"), ["u", "b"]).withColumn(
-        "session_number", (F.col("offset") + F.sum("opens").over(running)).cast("int")
+    running = (
+        Window.partitionBy("u", "b").orderBy("us", F.col("opens").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    s = e.groupBy("u", "session_number").agg(
-        F.min("t").alias("session_start"), F.max("t").alias("session_end"), F.count(F.lit(1)).alias("event_count")
+    numbered = numbered.withColumn("session_number", (F.col("offset") + F.sum("opens").over(running)).cast("int"))
+    s = numbered.groupBy("u", "session_number").agg(
+        F.min("us").alias("a"), F.max("us").alias("z"), F.count(F.lit(1)).alias("event_count")
     )
-    minutes = F.floor((_micros("session_end") - _micros("session_start")) / F.lit(60_000_000)).cast("long")
+    minutes = F.floor((F.col("z") - F.col("a")) / F.lit(60_000_000)).cast("long")
     return s.select(
-        F.col("u").alias(user), "session_number", "session_start", "session_end", "event_count",
+        F.col("u").alias(user), "session_number", _from_micros(F.col("a")).alias("session_start"),
+        _from_micros(F.col("z")).alias("session_end"), "event_count",
         F.greatest(minutes, F.lit(1)).alias("session_duration"),
     )
 
