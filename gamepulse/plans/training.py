@@ -7,6 +7,8 @@ default): the feature table, the runs table, saved models, the champion record a
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +18,18 @@ from gamepulse.operators import features as fops
 from gamepulse.operators import models, risk
 from gamepulse.plans import features as fplans
 from gamepulse.plans import players as pplans
-from gamepulse.session import fresh_dir
+from gamepulse.session import work_dir
 from gamepulse.sources import store
 
 AS_OF = "2026-05-01"
 
 
-def _paths(spark: SparkSession, work: str | None) -> dict[str, str]:
-    base = work or fresh_dir(spark, "models")
+def _paths(spark: SparkSession, work: str | None, *key) -> dict[str, str]:
+    """Artefact folders. Without ``work`` they live in a models folder of the shared work
+    folder named after the inputs and settings, so later jobs over the same inputs (scoring,
+    explanations) find the champion trained earlier."""
+    digest = hashlib.sha1("|".join(str(k) for k in key).encode()).hexdigest()[:12]
+    base = work or f"{work_dir(spark)}/models-{digest}"
     return {
         "base": base,
         "churn_features": f"{base}/churn_features",
@@ -36,6 +42,16 @@ def _paths(spark: SparkSession, work: str | None) -> dict[str, str]:
     }
 
 
+ROWS_PER_TRAINING_PARTITION = 200_000
+
+
+def _sized(train: DataFrame, rows: int) -> DataFrame:
+    """Fewer, fuller partitions for small training sets: boosting runs several jobs per tree, and
+    each task has a fixed cost; large sets keep their partitioning."""
+    target = max(1, rows // ROWS_PER_TRAINING_PARTITION)
+    return train.coalesce(target) if target < train.rdd.getNumPartitions() else train
+
+
 def _record_champion(spark: SparkSession, path: str, experiment: str, model_path: str, metric: str, value) -> None:
     row = [(experiment, model_path, metric, None if value is None else float(value))]
     store.replace_table(spark.createDataFrame(row, "experiment string, model_path string, metric string, value double"),
@@ -56,9 +72,10 @@ def train_churn(spark: SparkSession, feats: DataFrame, paths: dict, n_trees: int
     rows = fops.complete_rows(feats, fops.CHURN_FEATURES)
     weighted = fops.class_weights(rows, "is_churned", "weight")
     split = fops.stratified_split(weighted, "is_churned", "user_id", 0.2, seed).cache()
-    train = split.where(F.col("split") == "train").cache()
-    test = split.where(F.col("split") == "test")
+    train = split.where(F.col("split") == "train")
     train_rows = train.count()
+    train = _sized(train, train_rows).cache()
+    test = split.where(F.col("split") == "test")
     results = []
     for i, params in enumerate(models.churn_candidates(n_trees, seed), start=1):
         model = models.fit_classifier(train, fops.CHURN_FEATURES, "is_churned", params, "weight")
@@ -89,7 +106,7 @@ def churn_train_and_score(spark: SparkSession, root: str, as_of=AS_OF, n_trees:
                           work: str | None = None) -> DataFrame:
     """Weekly churn model: features and labels, two boosted-tree candidates, champion by AUC,
     scores for every player with complete features, written back onto the player snapshot."""
-    paths = _paths(spark, work)
+    paths = _paths(spark, work, root, as_of, n_trees, seed)
     store.replace_table(fplans.churn_features(spark, root, as_of), paths["churn_features"])
     feats = store.read_current(spark, paths["churn_features"])
     train_churn(spark, feats, paths, n_trees, seed)
@@ -107,14 +124,15 @@ def ltv_train_and_select(spark: SparkSession, root: str, as_of=AS_OF, n_trees: i
                          work: str | None = None) -> DataFrame:
     """Weekly lifetime-value model on paying players: two boosted-tree regressors on a seeded
     80/20 split, held-out RMSE and MAE, champion by lowest RMSE (first on a tie)."""
-    paths = _paths(spark, work)
+    paths = _paths(spark, work, root, as_of, n_trees, seed)
     store.replace_table(fplans.ltv_features(spark, root, as_of), paths["ltv_features"])
     feats = store.read_current(spark, paths["ltv_features"])
     rows = fops.complete_rows(feats.where(F.col("ltv_30d") > 0), fops.LTV_FEATURES)
     split = fops.random_split(rows, "user_id", 0.2, seed).cache()
-    train = split.where(F.col("split") == "train").cache()
-    test = split.where(F.col("split") == "test")
+    train = split.where(F.col("split") == "train")
     train_rows = train.count()
+    train = _sized(train, train_rows).cache()
+    test = split.where(F.col("split") == "test")
     results = []
     for i, params in enumerate(models.ltv_candidates(n_trees, seed), start=1):
         model = models.fit_regressor(train, fops.LTV_FEATURES, "ltv_30d", params)
@@ -136,7 +154,7 @@ def shap_importance(spark: SparkSession, root: str, as_of=AS_OF, n_trees: int =
                     work: str | None = None) -> DataFrame:
     """Mean absolute Shapley contribution (log-odds) of each churn feature to the champion's
     scores over every player with complete features, ranked, with the top driver flagged."""
-    paths = _paths(spark, work)
+    paths = _paths(spark, work, root, as_of, n_trees, seed)
     if champion_path(spark, paths["champions"], "churn") is None:
         store.replace_table(fplans.churn_features(spark, root, as_of), paths["churn_features"])
         train_churn(spark, store.read_current(spark, paths["churn_features"]), paths, n_trees, seed)
