@@ -259,3 +259,16 @@ def raw_sync(spark: SparkSession, root: str, day=None, dest: str | None = None)
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def refresh(spark: SparkSession, root: str, as_of=AS_OF, mode: str = "incremental", work: str | None = None,
+            sync_to: str | None = None) -> DataFrame:
+    """Scheduled refresh: ``backfill`` builds everything with event days before ``as_of``;
+    ``incremental`` applies the rows delivered on the day before ``as_of``. Returns the KPI table."""
+    if mode == "backfill":
+        out = history_backfill(spark, root, as_of, work)
+        raw_sync(spark, root, None, sync_to or f"{work or fresh_dir(spark, 'warehouse')}/sync")
+        return out
+    if mode == "incremental":
+        return daily_refresh(spark, root, as_date(as_of) - dt.timedelta(days=1), work, sync_to)
+    raise ValueError(f"unknown refresh mode {mode!r}")
