@@ -266,8 +266,9 @@ def refresh(spark: SparkSession, root: str, as_of=AS_OF, mode: str = "incrementa
     """Scheduled refresh: ``backfill`` builds everything with event days before ``as_of``;
     ``incremental`` applies the rows delivered on the day before ``as_of``. Returns the KPI table."""
     if mode == "backfill":
+        work = work or fresh_dir(spark, "warehouse")
         out = history_backfill(spark, root, as_of, work)
-        raw_sync(spark, root, None, sync_to or f"{work or fresh_dir(spark, 'warehouse')}/sync")
+        raw_sync(spark, root, None, sync_to or f"{work}/sync")
         return out
     if mode == "incremental":
         return daily_refresh(spark, root, as_date(as_of) - dt.timedelta(days=1), work, sync_to)
