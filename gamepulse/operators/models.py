@@ -75,7 +75,7 @@ def regression_metrics(df: DataFrame, prediction: str = "prediction", target: st
 
 
 def churn_candidates(n_trees: int = 300, seed: int = 42) -> list[dict]:
-    """Two boosted-tree settings: the reference setting (depth 6, rate 0.05, row and feature
+    """Two boosted-tree settings: the standard setting (depth 6, rate 0.05, row and feature
     sampling 0.8) and a histogram-style one (255 bins, at least 20 rows per leaf, no row sampling)."""
     base = dict(maxIter=n_trees, maxDepth=6, stepSize=0.05, seed=seed)
     return [
