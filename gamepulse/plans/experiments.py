@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamepulse.operators import experiments as ops
 from gamepulse.plans import inputs
+from gamepulse.session import materialize
 
 AS_OF = "2026-05-01"
 IMPRESSION_COLUMNS = ["user_id", "campaign_date", "click_yn", "conversion_yn", "reward_amount", "ad_revenue"]
@@ -53,17 +54,17 @@ def treatment_effect(spark: SparkSession, root: str, as_of=AS_OF, n: int = 90) -
 
 def placebo_test(spark: SparkSession, root: str, as_of=AS_OF, n: int = 90, runs: int = 20, seed: int = 42) -> DataFrame:
     """Placebo effects under ``runs`` seeded reassignments of the treatment."""
-    frame = ops.treatment_frame(impressions_in_window(spark, root, as_of, n)).select(
+    frame = materialize(ops.treatment_frame(impressions_in_window(spark, root, as_of, n)).select(
         "user_id", "campaign_date", "treatment", "outcome"
-    )
+    ))
     return ops.placebo_effects(frame, runs, seed, key_cols=["user_id", "campaign_date"])
 
 
 def causal_effect_check(spark: SparkSession, root: str, as_of=AS_OF, n: int = 90, runs: int = 20, seed: int = 42) -> DataFrame:
     """ATE, its significance and the placebo robustness verdict in one row."""
-    frame = ops.treatment_frame(impressions_in_window(spark, root, as_of, n)).select(
+    frame = materialize(ops.treatment_frame(impressions_in_window(spark, root, as_of, n)).select(
         "user_id", "campaign_date", "treatment", "outcome"
-    )
+    ))
     te = ops.treatment_effect(frame)
     placebo = ops.placebo_effects(frame, runs, seed, key_cols=["user_id", "campaign_date"])
     return ops.combine_causal(te, placebo)

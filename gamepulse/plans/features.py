@@ -10,6 +10,7 @@ from gamepulse.operators import features as ops
 from gamepulse.operators import models, risk
 from gamepulse.plans import inputs
 from gamepulse.plans.players import scored_latest
+from gamepulse.session import materialize
 from gamepulse.sources.tables import read_table
 
 AS_OF = "2026-05-01"
@@ -41,7 +42,7 @@ def churn_label(spark: SparkSession, root: str, as_of=AS_OF, inactive_days: int
 
 def stratified_split(spark: SparkSession, root: str, as_of=AS_OF, test: float = 0.2, seed: int = 42) -> DataFrame:
     """Repeatable 80/20 split of the complete churn feature rows, stratified by the label."""
-    feats = ops.complete_rows(churn_features(spark, root, as_of), ops.CHURN_FEATURES)
+    feats = materialize(ops.complete_rows(churn_features(spark, root, as_of), ops.CHURN_FEATURES))
     return ops.stratified_split(feats, "is_churned", "user_id", test, seed).select("user_id", "is_churned", "split")
 
 

@@ -50,3 +50,14 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the work folder for one run of one job."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return a frame reading it back.
+
+    Used where a job reads the same expensive intermediate result several times (a seeded
+    assignment needs per-group totals and then the rows); the reliable checkpoint also cuts the
+    lineage, so a lost executor recomputes from the saved rows, not from the raw tables.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
