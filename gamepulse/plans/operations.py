@@ -108,19 +108,20 @@ def _build_state(spark: SparkSession, root: str, work: str, keep, as_of) -> Data
 def _merge_days(spark: SparkSession, path: str, table: str, day_col: str, new: DataFrame, resequence: bool = False) -> None:
     """Union the new rows into the stored partitions of the days they touch, drop copies, and
     overwrite exactly those days."""
-    if resequence:
-        stored = _purchases_stored(spark, path).select(*TABLES["purchases"].fieldNames())
-    else:
-        stored = _stored(spark, path, table)
     fresh = new.select(*TABLES[table].fieldNames())
     if resequence:
-        # a late payment renumbers its player's later payments: rewrite every day holding them
+        # A late payment renumbers its player's later payments. Only the players with new
+        # payments are renumbered (over their whole history); every day holding one of their
+        # renumbered payments is rewritten, keeping the other players' rows as stored.
+        stored_seq = _purchases_stored(spark, path)
         touched = fresh.groupBy("user_id").agg(F.min("purchase_date").alias("__from"))
-        everything = once(stored.unionByName(fresh), table)
-        seq = players.purchase_sequence(everything)
+        history = stored_seq.select(*TABLES[table].fieldNames()).join(touched.select("user_id"), "user_id", "left_semi")
+        seq = players.purchase_sequence(once(history.unionByName(fresh), table))
         days = seq.join(touched, "user_id").where(F.col("purchase_date") >= F.col("__from")).select(day_col).distinct()
-        merged = seq.join(days, day_col, "left_semi")
+        others = stored_seq.join(days, day_col, "left_semi").join(touched.select("user_id"), "user_id", "left_anti")
+        merged = seq.join(days, day_col, "left_semi").unionByName(others.select(*seq.columns))
     else:
+        stored = _stored(spark, path, table)
         days = fresh.select(day_col).distinct()
         merged = once(stored.join(days, day_col, "left_semi").unionByName(fresh), table)
     # cut the lineage to the partitions being replaced before overwriting them

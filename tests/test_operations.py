@@ -4,7 +4,11 @@ import tempfile
 
 from conftest import assert_same_rows, duck
 
+from pyspark.sql import functions as F
+
+from gamepulse.operators import players
 from gamepulse.plans import kpi, operations
+from gamepulse.sources.tables import once, read_table
 from gamepulse.sources import store
 
 KPI_UNTIL = kpi.DAILY_GAME_METRICS_SQL.replace(
@@ -43,6 +47,10 @@ def test_daily_refresh_matches_backfill_and_reruns(spark, sf):
     r2 = operations.daily_refresh(spark, sf, d2, work=work)
     assert_same_rows(r2, KPI_UNTIL.format(as_of="2026-05-01", d="2026-04-30"), sf)
     rows = sorted(spark.read.parquet(f"{work}/purchases").collect())
+    delivered = read_table(spark, sf, "purchases").where(F.coalesce("ingest_date", "purchase_date") <= F.lit(d2))
+    direct = players.purchase_sequence(once(delivered, "purchases"))
+    stored = spark.read.parquet(f"{work}/purchases").select(*direct.columns)
+    assert sorted(stored.collect()) == sorted(direct.collect())
     again = operations.daily_refresh(spark, sf, d2, work=work)
     assert_same_rows(again, KPI_UNTIL.format(as_of="2026-05-01", d="2026-04-30"), sf)
     assert sorted(spark.read.parquet(f"{work}/purchases").collect()) == rows
