@@ -1,10 +1,5 @@
-import datetime as dt
-
-from pyspark.sql import functions as F
-
 from conftest import assert_same_rows
 
-from gamepulse.operators import features as fops
 from gamepulse.operators import models
 from gamepulse.plans import features
 
