@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions.expr import count_true, lower_code, money_sum, ratio, upper_code
-from gamepulse.functions.ranking import exact_rank
+from gamepulse.functions.ranking import running_sum
 from gamepulse.sources.tables import as_date
 
 
@@ -164,22 +164,23 @@ def acquisition_channel_roi(players: DataFrame, purchases: DataFrame) -> DataFra
 
 def revenue_concentration(purchases: DataFrame, top_fraction: float = 0.01) -> DataFrame:
     """Per month: revenue, payers, and the share of revenue from the top ``top_fraction`` of
-    that month's payers (at least one; ties by smaller user id).
+    that month's payers (at least one).
 
-    The payers of a month are ranked with the bucketed exact rank (bucket = spend on a log
-    scale), so a month is never ranked inside a single task.
+    Payers with equal spend count alike, so a month is ordered by its distinct amounts only.
     """
     per = purchases.groupBy(F.date_format("purchase_date", "yyyy-MM").alias("month"), "user_id").agg(
-        F.sum(F.col("purchase_amount").cast("decimal(38,4)")).cast("double").alias("spend")
+        F.sum(F.col("purchase_amount").cast("decimal(38,4)")).alias("spend")
     )
-    months = per.groupBy("month").agg(
-        F.sum("spend").alias("revenue"), F.count(F.lit(1)).alias("payers")
+    amounts = per.groupBy("month", "spend").agg(F.count(F.lit(1)).alias("n"))
+    months = amounts.groupBy("month").agg(
+        F.sum(F.col("spend") * F.col("n")).cast("double").alias("revenue"), F.sum("n").alias("payers")
     ).withColumn("top_payers", F.greatest(F.ceil(F.col("payers") * F.lit(top_fraction)), F.lit(1)).cast("long"))
-    bucket = F.floor(-F.log2(F.greatest(F.col("spend"), F.lit(0.0)) + F.lit(1.0)) * F.lit(16.0))
-    ranked = exact_rank(per, ["month"], bucket, [F.col("spend").desc(), F.col("user_id")], "r")
-    top = ranked.join(months.select("month", "top_payers"), "month").where(F.col("r") <= F.col("top_payers"))
-    top_spend = top.groupBy("month").agg(F.sum("spend").alias("top_spend"))
-    return months.join(top_spend, "month", "left").select(
+    bucket = F.floor(-F.log2(F.greatest(F.col("spend").cast("double"), F.lit(0.0)) + F.lit(1.0)) * F.lit(16.0))
+    ordered = running_sum(amounts, ["month"], bucket, [F.col("spend").desc_nulls_last()], F.col("n"), "upto")
+    taken = F.least(F.col("n"), F.greatest(F.col("top_payers") - (F.col("upto") - F.col("n")), F.lit(0)))
+    top = ordered.join(months.select("month", "top_payers"), "month").groupBy("month").agg(
+        F.sum(F.col("spend").cast("double") * taken).alias("top_spend"))
+    return months.join(top, "month", "left").select(
         "month", "revenue", "payers", "top_payers", ratio("top_spend", "revenue").alias("top_share")
     )
 

@@ -100,11 +100,10 @@ def ltv_features(activity: DataFrame, purchases: DataFrame, compat: bool = False
     per_day = purchases.groupBy("user_id", "purchase_date").agg(
         F.sum(F.col("purchase_amount").cast("decimal(38,4)")).alias("day_total"),
         F.count(F.lit(1)).alias("n"),
-        F.sum("purchase_amount").alias("amount_sum"),
     )
     pay = per_day.groupBy("user_id").agg(
         F.sum("n").alias("purchase_count"),
-        (F.sum(F.col("day_total")) / F.sum("n")).cast("double").alias("avg_purchase_amount"),
+        (F.sum("day_total").cast("double") / F.sum("n")).alias("avg_purchase_amount"),
         F.sum("day_total").cast("double").alias("lifetime"),
         F.max("day_total").cast("double").alias("best_day"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamepulse.plans import inputs
+from gamepulse.plans import inputs, kpi, players
 
 EXAMPLE_QUESTION = """
 SELECT date_format(p.purchase_date, 'yyyy-MM') AS month, lower(trim(p.item_category)) AS category,
@@ -19,8 +19,10 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
     """Expose the analytic tables (one row per record) as temporary views."""
     views = {
         "activity": inputs.activity(spark, root),
-        "purchases": inputs.payments(spark, root),
+        "purchases": players.purchase_sequence(spark, root),
         "marketing_events": inputs.impressions(spark, root),
+        "user_daily_snapshot": players.user_daily_snapshot(spark, root),
+        "daily_game_metrics": kpi.daily_game_metrics(spark, root),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)
@@ -34,9 +36,8 @@ def run_sql(spark: SparkSession, sql: str, max_rows: int = 500) -> DataFrame:
     parse, so only queries get through.
     """
     text = sql.strip().rstrip(";")
-    if ";" in text:
-        raise ValueError("one statement only")
-    return spark.sql(f"SELECT * FROM ({text}) AS ad_hoc").limit(max_rows)
+    # the line end closes a trailing comment; a second statement does not parse in brackets
+    return spark.sql(f"SELECT * FROM ({text}\n) AS ad_hoc").limit(max_rows)
 
 
 def ad_hoc_sql(spark: SparkSession, root: str, sql: str = EXAMPLE_QUESTION, max_rows: int = 500) -> DataFrame:

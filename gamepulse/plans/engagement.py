@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gamepulse.operators import engagement as ops
 from gamepulse.operators import features as fops
 from gamepulse.plans import inputs
-from gamepulse.sources.tables import read_table
+from gamepulse.sources.tables import once, read_table
 
 AS_OF = "2026-05-01"
 
@@ -22,9 +22,8 @@ def daily_conversion(spark: SparkSession, root: str, as_of=AS_OF, n: int = 90) -
 
 def category_revenue(spark: SparkSession, root: str, as_of=AS_OF, n: int = 90) -> DataFrame:
     """Purchase count, revenue and revenue share per item category in the window."""
-    pur = ops.since(inputs.payments(spark, root, None, ["purchase_id", "purchase_date", "purchase_amount", "item_category"]),
-                    "purchase_date", as_of, n)
-    return ops.category_revenue(pur)
+    recent = ops.since(read_table(spark, root, "purchases"), "purchase_date", as_of, n)  # before copies are dropped
+    return ops.category_revenue(once(recent, "purchases"))
 
 
 def player_funnel(spark: SparkSession, root: str, as_of=AS_OF, n: int = 90, nested: bool = False) -> DataFrame:

@@ -64,9 +64,9 @@ def _derived(spark: SparkSession, work: str, as_of) -> DataFrame:
     pur = _purchases_stored(spark, f"{work}/purchases").select(*TABLES["purchases"].fieldNames())
     people = store.read_current(spark, f"{work}/players", TABLES["players"])
     snap = players.user_daily_snapshot(act, pur)
-    store.replace_table(snap, f"{work}/user_daily_snapshot", partition_by="snapshot_date")
+    store.replace_table(snap, f"{work}/user_daily_snapshot", keep_if_empty=True, partition_by="snapshot_date")
     metrics = kpi.daily_metrics(act, pur, people, as_of)
-    store.replace_table(metrics, f"{work}/daily_game_metrics", partition_by="metric_date")
+    store.replace_table(metrics, f"{work}/daily_game_metrics", keep_if_empty=True, partition_by="metric_date")
     return store.read_current(spark, f"{work}/daily_game_metrics").select(*kpi.KPI_COLUMNS)
 
 
@@ -97,11 +97,10 @@ def _build_state(spark: SparkSession, root: str, work: str, keep, as_of) -> Data
     store.write_new_days(pur, f"{work}/purchases", "purchase_date")
     mkt = once(_rows(spark, root, "marketing_events", keep), "marketing_events")
     store.write_new_days(mkt, f"{work}/marketing_events", "campaign_date")
-    if store.current_version(spark, f"{work}/players") is None:
-        store.replace_table(read_table(spark, root, "players"), f"{work}/players")
+    people = players.update_last_login(read_table(spark, root, "players"), act, as_of)
+    store.replace_table(people, f"{work}/players", keep_if_empty=True)
     draws = _rows(spark, root, "gacha_history", keep).select("user_id", "gacha_date", "result_unit_id")
-    if store.current_version(spark, f"{work}/inventory") is None:
-        store.replace_table(gacha.build_inventory(draws), f"{work}/inventory")
+    store.replace_table(gacha.build_inventory(draws), f"{work}/inventory", keep_if_empty=True)
     return _derived(spark, work, as_of)
 
 
@@ -147,7 +146,10 @@ def daily_refresh(spark: SparkSession, root: str, day="2026-04-30", work: str |
         _build_state(spark, root, work, lambda t: load_day(t) < F.lit(d), as_of)
 
     def on_day(table):
-        return load_day(table) == F.lit(d)
+        event = F.expr(EVENT_DAY[table]) == F.lit(d)
+        if "ingest_date" not in TABLES[table].fieldNames():
+            return event
+        return (F.col("ingest_date") == F.lit(d)) | (F.col("ingest_date").isNull() & event)
 
     for name, (table, day_col) in FACTS.items():
         new = once(_rows(spark, root, table, on_day), table)

@@ -32,11 +32,6 @@ def latest_snapshot(spark: SparkSession, root: str, as_of=AS_OF, per_user: bool
     return ops.latest_snapshot(user_daily_snapshot(spark, root, as_of), per_user)
 
 
-def latest_snapshot_per_user(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    """Each player's latest snapshot row."""
-    return latest_snapshot(spark, root, as_of, per_user=True)
-
-
 def scored_latest(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Each player's latest snapshot with a transparent stand-in churn score (days idle / 100,
     at most 1), for the risk views when no trained model has scored the players yet."""

@@ -42,14 +42,10 @@ def _paths(spark: SparkSession, work: str | None, *key) -> dict[str, str]:
     }
 
 
-ROWS_PER_TRAINING_PARTITION = 200_000
-
-
-def _sized(train: DataFrame, rows: int) -> DataFrame:
-    """Fewer, fuller partitions for small training sets: boosting runs several jobs per tree, and
-    each task has a fixed cost; large sets keep their partitioning."""
-    target = max(1, rows // ROWS_PER_TRAINING_PARTITION)
-    return train.coalesce(target) if target < train.rdd.getNumPartitions() else train
+def _dealt(train: DataFrame) -> DataFrame:
+    """A fixed number of partitions by player: boosting draws its samples per partition, so the
+    model must not depend on how many rows or files there are."""
+    return train.repartition(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
 
 
 def _record_champion(spark: SparkSession, path: str, experiment: str, model_path: str, metric: str, value) -> None:
@@ -66,6 +62,16 @@ def champion_path(spark: SparkSession, champions: str, experiment: str) -> str |
     return rows[0]["model_path"] if rows else None
 
 
+def first_candidate_path(spark: SparkSession, runs: str, experiment: str) -> str | None:
+    """The newest saved model of the first candidate, or None if no run was logged."""
+    if not store.exists(spark, runs):
+        return None
+    logged = spark.read.schema(models.RUN_SCHEMA).parquet(runs)
+    rows = logged.where((F.col("experiment") == experiment) & (F.col("candidate") == 1))
+    newest = rows.orderBy(F.desc("logged_at")).select("model_path").limit(1).collect()
+    return newest[0]["model_path"] if newest else None
+
+
 def train_churn(spark: SparkSession, feats: DataFrame, paths: dict, n_trees: int = 300, seed: int = 42) -> dict:
     """Train both churn candidates on the stratified 80% (positives weighted), evaluate on the
     held-out 20%, log both runs and record the champion (higher AUC; first on a tie)."""
@@ -74,7 +80,7 @@ def train_churn(spark: SparkSession, feats: DataFrame, paths: dict, n_trees: int
     split = fops.stratified_split(weighted, "is_churned", "user_id", 0.2, seed).cache()
     train = split.where(F.col("split") == "train")
     train_rows = train.count()
-    train = _sized(train, train_rows).cache()
+    train = _dealt(train).cache()
     test = split.where(F.col("split") == "test")
     results = []
     for i, params in enumerate(models.churn_candidates(n_trees, seed), start=1):
@@ -90,10 +96,10 @@ def train_churn(spark: SparkSession, feats: DataFrame, paths: dict, n_trees: int
     return {"candidates": results, "champion": best}
 
 
-def score_churn(spark: SparkSession, feats: DataFrame, champions: str) -> DataFrame | None:
-    """Scores (probability, 4 places) of complete feature rows by the recorded champion; None
-    when no model has been trained yet."""
-    path = champion_path(spark, champions, "churn")
+def score_churn(spark: SparkSession, feats: DataFrame, champions: str, runs: str | None = None) -> DataFrame | None:
+    """Scores (probability, 4 places) of complete feature rows by the recorded champion, or by the
+    first candidate in ``runs`` while none is recorded; None when no model has been trained yet."""
+    path = champion_path(spark, champions, "churn") or (runs and first_candidate_path(spark, runs, "churn"))
     if path is None:
         return None
     model = PipelineModel.load(path)
@@ -103,23 +109,38 @@ def score_churn(spark: SparkSession, feats: DataFrame, champions: str) -> DataFr
 
 
 def churn_train_and_score(spark: SparkSession, root: str, as_of=AS_OF, n_trees: int = 300, seed: int = 42,
-                          work: str | None = None) -> DataFrame:
+                          work: str | None = None, database: str | None = None) -> DataFrame:
     """Weekly churn model: features and labels, two boosted-tree candidates, champion by AUC,
-    scores for every player with complete features, written back onto the player snapshot."""
+    scores for every player with complete features, written back onto the player snapshot.
+
+    Players that this run does not score keep their last score. With ``database`` the scored
+    snapshot is also published there."""
     paths = _paths(spark, work, root, as_of, n_trees, seed)
     store.replace_table(fplans.churn_features(spark, root, as_of), paths["churn_features"])
     feats = store.read_current(spark, paths["churn_features"])
     train_churn(spark, feats, paths, n_trees, seed)
-    scores = score_churn(spark, feats, paths["champions"])
+    scores = score_churn(spark, feats, paths["champions"], paths["runs"])
     if scores is None:
         return spark.createDataFrame([], "user_id string, churn_risk_score double")
     store.replace_table(scores, paths["scores"])
     scores = store.read_current(spark, paths["scores"])
-    snapshot = pplans.user_daily_snapshot(spark, root, as_of)
-    store.replace_table(risk.apply_scores(snapshot, scores), paths["snapshot"])
+    write_back(spark, pplans.user_daily_snapshot(spark, root, as_of), scores, paths["snapshot"])
+    if database is not None:
+        snapshot = store.read_current(spark, paths["snapshot"])
+        store.publish_tables(spark, {"user_daily_snapshot": snapshot}, database, f"{paths['base']}/catalog")
     return scores
 
 
+def write_back(spark: SparkSession, snapshot: DataFrame, scores: DataFrame, path: str) -> None:
+    """Store ``snapshot`` with the new scores; a player without one keeps that of the stored version."""
+    earlier = store.read_current(spark, path)
+    if earlier is not None:
+        held = earlier.where("churn_risk_score is not null").groupBy("user_id").agg(
+            F.max_by("churn_risk_score", "snapshot_date").alias("churn_risk_score"))
+        snapshot = risk.apply_scores(snapshot, held)
+    store.replace_table(risk.apply_scores(snapshot, scores), path)
+
+
 def ltv_train_and_select(spark: SparkSession, root: str, as_of=AS_OF, n_trees: int = 300, seed: int = 42,
                          work: str | None = None) -> DataFrame:
     """Weekly lifetime-value model on paying players: two boosted-tree regressors on a seeded
@@ -131,7 +152,7 @@ def ltv_train_and_select(spark: SparkSession, root: str, as_of=AS_OF, n_trees: i
     split = fops.random_split(rows, "user_id", 0.2, seed).cache()
     train = split.where(F.col("split") == "train")
     train_rows = train.count()
-    train = _sized(train, train_rows).cache()
+    train = _dealt(train).cache()
     test = split.where(F.col("split") == "test")
     results = []
     for i, params in enumerate(models.ltv_candidates(n_trees, seed), start=1):

@@ -108,12 +108,6 @@ DIMENSION_TABLES = ["players", "unit_stats", "pilot_unit_synergy", "gacha_event_
 # Coded value domains of the game tables.
 GRADES = ["N", "R", "SR", "SSR"]
 GACHA_TYPES = ["normal", "premium", "event"]
-GACHA_COST = {"normal": 100, "premium": 300, "event": 200}
-COUNTRIES = ["KR", "US", "JP", "TW", "TH"]
-DEVICES = ["ios", "android"]
-CHANNELS = ["organic", "paid", "sns", "store"]
-AB_GROUPS = ["A", "B"]
 ITEM_CATEGORIES = ["gacha", "costume", "stamina", "package"]
 PRICE_POINTS = [990.0, 1900.0, 4900.0, 9900.0, 29900.0, 49900.0, 99900.0]
-SYNERGY_TYPES = ["same_series", "same_type", "balanced", "none"]
 ARM_B_REWARD = 1500.0

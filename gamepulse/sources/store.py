@@ -31,6 +31,11 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(jpath) if s.isDirectory()]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def _complete(spark: SparkSession, path: str) -> bool:
     fs, _ = _fs(spark, path)
     jvm = spark.sparkContext._jvm
@@ -49,7 +54,7 @@ def write_new_days(df: DataFrame, path: str, day_col: str) -> DataFrame:
     done = existing_days(spark, path, day_col)
     todo = df.where(~F.col(day_col).cast("string").isin(done)) if done else df
     (
-        todo.repartition(F.col(day_col)).write.mode("overwrite")
+        todo.hint("rebalance", F.col(day_col)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
         .parquet(path)
@@ -60,20 +65,13 @@ def write_new_days(df: DataFrame, path: str, day_col: str) -> DataFrame:
 def overwrite_days(df: DataFrame, path: str, day_col: str) -> None:
     """Replace the days present in ``df`` and keep every other day (idempotent reruns)."""
     (
-        df.repartition(F.col(day_col)).write.mode("overwrite")
+        df.hint("rebalance", F.col(day_col)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
         .parquet(path)
     )
 
 
-def read_days_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def versions(spark: SparkSession, path: str) -> list[str]:
     """Complete versions of a versioned table, oldest first."""
     base = f"{path}/{VERSIONS}"
@@ -97,16 +95,16 @@ def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
 def replace_table(df: DataFrame, path: str, keep_if_empty: bool = False, partition_by: str | None = None) -> str | None:
     """Write ``df`` as the next version of the table at ``path`` and return its folder.
 
-    With ``keep_if_empty`` an empty result leaves the current version in place. With
-    ``partition_by`` the version is laid out by that (day) column, one file per day.
+    With ``keep_if_empty`` an empty result leaves the current version, if there is one, in place. With
+    ``partition_by`` the version is laid out by that (day) column; a large day takes several files.
     """
     spark = df.sparkSession
-    if keep_if_empty and df.isEmpty():
+    if keep_if_empty and current_version(spark, path) is not None and df.isEmpty():
         return None
     existing = sorted(_children(spark, f"{path}/{VERSIONS}"))
     nxt = int(existing[-1]) + 1 if existing else 1
     target = f"{path}/{VERSIONS}/{nxt:08d}"
-    writer = (df.repartition(F.col(partition_by)) if partition_by else df).write.mode("errorifexists")
+    writer = (df.hint("rebalance", F.col(partition_by)) if partition_by else df).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(target)

@@ -1,8 +1,8 @@
 """Typed readers for the game tables.
 
 A table lives under a root folder either as one Parquet file ``<root>/<name>.parquet`` or as a
-folder ``<root>/<name>/`` (possibly partitioned by day). Reads always apply the declared schema,
-so a renamed or retyped column fails at the scan, not deep inside a job.
+folder ``<root>/<name>/`` (possibly partitioned by day). Reads apply the declared schema and fail
+at once if a column is missing, which would otherwise read as nulls.
 """
 
 from __future__ import annotations
@@ -38,6 +38,10 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     if path is None:
         df = spark.createDataFrame([], schema)
     else:
+        held = {c.lower() for c in spark.read.parquet(path).columns}
+        missing = [c for c in schema.fieldNames() if c.lower() not in held]
+        if missing:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
         df = spark.read.schema(schema).parquet(path)
     return df.select(*columns) if columns else df
 

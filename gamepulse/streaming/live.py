@@ -1,18 +1,15 @@
 """Live dashboard counters with Structured Streaming.
 
-Raw logs arrive as files in a folder laid out by delivery day. Each counter is one streaming
+Raw logs arrive as files in a folder, in any order and however late. Each counter is one streaming
 query that
 
-1. drops re-sent copies with ``dropDuplicates`` keyed on the record key plus the event day, whose
-   watermark (``max_delay_days`` behind the latest event day seen) bounds the dedup state while
-   still accepting rows several days late;
-2. turns each micro-batch into per-day partial counts and writes them with ``foreachBatch`` to
-   ``<sink>/batch_id=<n>``, overwriting that batch's folder – a replayed batch after a restart
-   rewrites the same folder, so every batch counts exactly once;
+1. keeps the first sighting of every record key per event day: the keys of earlier micro-batches
+   are stored by day, and a batch reads only the days that it touches;
+2. turns each micro-batch into per-day partial counts. Keys and counts go to folders named for the
+   batch, so a batch replayed after a restart overwrites its own output and counts exactly once;
 3. is read back by summing the partial counts per key.
 
-Distinct counts (sessions, players, payments, payers) are counts of first sightings: a key is
-counted only in the batch where the dedup step first lets it through.
+Distinct counts (sessions, players, payments, payers) are counts of first sightings.
 """
 
 from __future__ import annotations
@@ -21,15 +18,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gamepulse.functions.expr import arm, count_true, lower_code, upper_code
 from gamepulse.schemas import TABLES
 
-MAX_DELAY_DAYS = 7
-
-
 def read_arrivals(spark: SparkSession, source: str, table: str, files_per_batch: int = 32) -> DataFrame:
-    """Stream the files of ``table`` under ``source`` in arrival (modification-time) order."""
+    """Stream the files of ``table`` under ``source`` as they arrive."""
     return (
         spark.readStream.schema(TABLES[table])
         .option("maxFilesPerTrigger", files_per_batch)
@@ -37,18 +32,35 @@ def read_arrivals(spark: SparkSession, source: str, table: str, files_per_batch:
     )
 
 
-def _with_day(df: DataFrame, day, delay_days: int) -> DataFrame:
-    return df.withColumn("day", day).withColumn("day_ts", F.col("day").cast("timestamp")).withWatermark(
-        "day_ts", f"{delay_days} days"
-    )
+def first_sightings(rows: DataFrame, sink: str, batch_id: int) -> DataFrame:
+    """The rows whose (``day``, ``kind``, ``key``) no earlier batch held, one per key.
 
+    They are stored under the batch's own folder and returned from there.
+    """
+    seen = f"{sink}/seen"
+    new = rows.dropDuplicates(["day", "kind", "key"])
+    if batch_id > 0:
+        days = [r[0] for r in rows.select("day").distinct().collect()]
+        stored = rows.sparkSession.read.schema(T.StructType([*rows.schema, T.StructField("batch_id", T.IntegerType())])).parquet(seen)
+        stored = stored.where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
+        new = new.join(stored.select("day", "kind", "key"), ["day", "kind", "key"], "left_anti")
+    path = f"{seen}/batch_id={batch_id}"
+    new.hint("rebalance", F.col("day")).write.mode("overwrite").partitionBy("day").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-def run_to_sink(stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame], checkpoint: str, sink: str):
+
+def run_to_sink(stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame], checkpoint: str, sink: str,
+                keyed: Callable[[DataFrame], DataFrame] | None = None):
     """Run ``stream`` over everything available now, writing ``per_batch(batch)`` of every
-    micro-batch to ``<sink>/batch_id=<id>``. Restarts resume from ``checkpoint``."""
+    micro-batch to ``<sink>/counts/batch_id=<id>``. Restarts resume from ``checkpoint``.
+
+    With ``keyed``, which gives a batch's rows their ``day``, ``kind`` and ``key``, only first
+    sightings are counted.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        per_batch(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        rows = batch if keyed is None else first_sightings(keyed(batch), sink, batch_id)
+        per_batch(rows).write.mode("overwrite").parquet(f"{sink}/counts/batch_id={batch_id}")
 
     query = (
         stream.writeStream.foreachBatch(write)
@@ -60,26 +72,21 @@ def run_to_sink(stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame],
     return query
 
 
-def _first_sightings(base: DataFrame, kinds: dict[str, list[str]], carry: list[str]) -> DataFrame:
-    """Union of per-kind deduplicated rows: ``kind`` tells which key a row is a first sighting of."""
-    parts = []
-    for kind, keys in kinds.items():
-        parts.append(base.dropDuplicates([*keys, "day_ts"]).select("day", F.lit(kind).alias("kind"), *carry))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _keyed(rows: DataFrame, day, kinds: dict[str, str], carry: list[str]) -> DataFrame:
+    """A row per record and kind of key."""
+    keys = F.array(*[F.struct(F.lit(kind).alias("kind"), F.coalesce(F.col(c).cast("string"), F.lit("")).alias("key"))
+                     for kind, c in kinds.items()])
+    return rows.select(day.alias("day"), F.inline(keys), *carry)
 
 
 def _read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(sink)
+    return spark.read.schema(schema).parquet(f"{sink}/counts")
 
 
 # --- daily active players and sessions ------------------------------------------------------
 
-def daily_active_stream(sessions: DataFrame, delay_days: int = MAX_DELAY_DAYS) -> DataFrame:
-    base = _with_day(sessions, F.to_date("login_time"), delay_days)
-    return _first_sightings(base, {"session": ["session_id"], "player": ["user_id"]}, ["session_duration"])
+def session_keys(sessions: DataFrame) -> DataFrame:
+    return _keyed(sessions, F.to_date("login_time"), {"session": "session_id", "player": "user_id"}, ["session_duration"])
 
 
 def daily_active_batch(batch: DataFrame) -> DataFrame:
@@ -102,16 +109,15 @@ def daily_active_result(spark: SparkSession, sink: str) -> DataFrame:
 
 def run_daily_active(spark: SparkSession, source: str, checkpoint: str, sink: str, files_per_batch: int = 32) -> DataFrame:
     """Daily sessions, active players and playtime from the session log stream."""
-    stream = daily_active_stream(read_arrivals(spark, source, "session_log", files_per_batch))
-    run_to_sink(stream, daily_active_batch, checkpoint, sink)
+    arrivals = read_arrivals(spark, source, "session_log", files_per_batch)
+    run_to_sink(arrivals, daily_active_batch, checkpoint, sink, session_keys)
     return daily_active_result(spark, sink)
 
 
 # --- daily revenue ---------------------------------------------------------------------------
 
-def revenue_stream(payments: DataFrame, delay_days: int = MAX_DELAY_DAYS) -> DataFrame:
-    base = _with_day(payments, F.col("purchase_date"), delay_days)
-    return _first_sightings(base, {"payment": ["purchase_id"], "payer": ["user_id"]}, ["purchase_amount"])
+def payment_keys(payments: DataFrame) -> DataFrame:
+    return _keyed(payments, F.col("purchase_date"), {"payment": "purchase_id", "payer": "user_id"}, ["purchase_amount"])
 
 
 def revenue_batch(batch: DataFrame) -> DataFrame:
@@ -134,8 +140,8 @@ def revenue_result(spark: SparkSession, sink: str) -> DataFrame:
 
 def run_revenue(spark: SparkSession, source: str, checkpoint: str, sink: str, files_per_batch: int = 32) -> DataFrame:
     """Daily payments, payers and revenue from the payment feed, re-deliveries counted once."""
-    stream = revenue_stream(read_arrivals(spark, source, "purchases", files_per_batch))
-    run_to_sink(stream, revenue_batch, checkpoint, sink)
+    arrivals = read_arrivals(spark, source, "purchases", files_per_batch)
+    run_to_sink(arrivals, revenue_batch, checkpoint, sink, payment_keys)
     return revenue_result(spark, sink)
 
 
@@ -163,10 +169,10 @@ def run_gacha_counts(spark: SparkSession, source: str, checkpoint: str, sink: st
 
 # --- campaign funnel --------------------------------------------------------------------------
 
-def campaign_stream(impressions: DataFrame, delay_days: int = MAX_DELAY_DAYS) -> DataFrame:
-    base = _with_day(impressions, F.col("campaign_date"), delay_days)
-    # rows equal in (player, campaign day) are copies of one impression
-    return base.dropDuplicates(["user_id", "day_ts"])
+def impression_keys(impressions: DataFrame) -> DataFrame:
+    """A player has one impression a day at most: rows equal in both are copies."""
+    carry = ["campaign_date", "reward_amount", "click_yn", "conversion_yn", "ad_revenue", "ad_cost"]
+    return _keyed(impressions, F.col("campaign_date"), {"player": "user_id"}, carry)
 
 
 def campaign_batch(batch: DataFrame) -> DataFrame:
@@ -196,6 +202,6 @@ def campaign_result(spark: SparkSession, sink: str) -> DataFrame:
 
 def run_campaign_funnel(spark: SparkSession, source: str, checkpoint: str, sink: str, files_per_batch: int = 32) -> DataFrame:
     """Daily impressions, clicks, conversions, ad revenue and ad cost per campaign arm."""
-    stream = campaign_stream(read_arrivals(spark, source, "marketing_events", files_per_batch))
-    run_to_sink(stream, campaign_batch, checkpoint, sink)
+    arrivals = read_arrivals(spark, source, "marketing_events", files_per_batch)
+    run_to_sink(arrivals, campaign_batch, checkpoint, sink, impression_keys)
     return campaign_result(spark, sink)

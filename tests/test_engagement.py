@@ -1,6 +1,6 @@
 import math
 
-from conftest import assert_same_rows, duck
+from row_checks import assert_same_rows, duck
 
 from gamepulse.plans import engagement as eng
 

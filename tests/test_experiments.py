@@ -1,6 +1,6 @@
 import math
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 
 from gamepulse.operators import experiments as ops
 from gamepulse.plans import experiments

@@ -1,4 +1,4 @@
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 
 from gamepulse.operators import models
 from gamepulse.plans import features

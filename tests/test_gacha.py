@@ -2,7 +2,7 @@ import datetime as dt
 import os
 import tempfile
 
-from conftest import assert_same_rows, duck
+from row_checks import assert_same_rows, duck
 
 from gamepulse.operators import gacha as ops
 from gamepulse.plans import gacha

@@ -1,6 +1,6 @@
 import datetime as dt
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 
 from gamepulse.operators import battles as bops
 from gamepulse.operators import sessions as sops

@@ -2,7 +2,7 @@ import datetime as dt
 import os
 import tempfile
 
-from conftest import assert_same_rows, duck
+from row_checks import assert_same_rows, duck
 
 from pyspark.sql import functions as F
 
@@ -95,3 +95,29 @@ def test_raw_log_ingest(spark, sf):
         assert len(mine) == days
     gacha = [r for r in counts if r.table_name == "gacha_history"]
     assert sum(r.duplicates_dropped for r in gacha) == 0
+
+
+def test_later_backfill_and_refreshes_give_the_same_tables(spark, data_dir):
+    root, short, whole, daily = os.path.join(data_dir, "sf0.001"), _work(), _work(), _work()
+    operations.history_backfill(spark, root, "2026-02-01", short)
+    operations.history_backfill(spark, root, "2026-05-01", short)
+    operations.history_backfill(spark, root, "2026-05-01", whole)
+    operations.daily_refresh(spark, root, "2026-04-30", daily)
+    for name in ("players", "inventory", "user_daily_snapshot", "daily_game_metrics"):
+        one, two, three = (sorted(map(str, store.read_current(spark, f"{w}/{name}").collect())) for w in (short, whole, daily))
+        assert one == two, name
+        if name == "players":  # rows delivered after the refreshed day are not in its tables
+            assert two == three, name
+
+
+def test_large_day_is_written_as_several_files(spark, tmp_path):
+    day = spark.range(200_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("s"), F.lit("2026-01-01").cast("date").alias("day"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        store.overwrite_days(day, f"{tmp_path}/t", "day")
+    finally:
+        spark.conf.set(size, before)
+    assert len([f for f in os.listdir(f"{tmp_path}/t/day=2026-01-01") if f.endswith(".parquet")]) > 1
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 200_000

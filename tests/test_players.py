@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 
 from gamepulse.plans import players
 
