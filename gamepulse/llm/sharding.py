@@ -22,7 +22,8 @@ def interleave(docs: DataFrame, shards: int = SHARDS, seed: int = 42, id_col: st
                source_col: str = "source") -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot``, the gapless place in it from 0.
 
-    Row counts of shards differ by one at most, and so, but for rounding, do those of each source.
+    Row counts of shards differ by one at most, those of each source by less than twice the number
+    of sources, however large it is.
     Null is a source like any other. Ids should be unique; equal ids take their places in any
     order. Columns named ``shard`` or ``slot`` are replaced; all others are kept, so select the
     needed ones first. An empty table gives no rows.
