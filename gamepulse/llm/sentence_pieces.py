@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding with a shared-prefix Viterbi search.
 
-A text is cut into words that begin with their space marks; no piece reaches over such a cut. The
-distinct words of a batch are sorted, which is the depth-first order of their trie, and the search
+A text is cut into words wherever two characters meet that no piece holds side by side, such as a
+letter and the space mark after it. The distinct words of a batch are sorted, which is the depth-first order of their trie, and the search
 keeps its forward states for the prefix that a word shares with the one before.
 
 The vocabulary is one of merges: the right pieces are those that merging by rank leaves. Of all
@@ -40,32 +40,66 @@ class Pieces:
         names = [model.id_to_piece(i) for i in every]
         plain = [i for i in every if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.ids = {names[i]: i for i in plain}
-        self.ranks = {names[i]: model.get_score(i) for i in plain}
+        self.ranks = {names[i]: -model.get_score(i) for i in plain}  # the least merges first
         self.bytes = {int(names[i][3:5], 16): i for i in every if model.is_byte(i)}
         self.longest = max(map(len, self.ids))
-        if any(MARK in piece.lstrip(MARK) or "\n" in piece for piece in self.ids):
-            raise ValueError("pieces that reach over a space or a line end are not supported")
+        # ASCII neighbours that no piece holds side by side: nothing merges across, so words end there
+        self.never = np.zeros((256, 256), bool)
+        self.never[:128, :128] = True
+        for piece in self.ids:
+            for a, b in zip(spelled := piece.replace(MARK, " "), spelled[1:]):
+                if a.isascii() and b.isascii():
+                    self.never[ord(a), ord(b)] = False
         self.spelled = [b""] * len(names)
         for piece, i in self.ids.items():
             self.spelled[i] = piece.replace(MARK, " ").encode()
         for value, i in self.bytes.items():
             self.spelled[i] = bytes([value])
+        self.sizes = np.array([len(x) for x in self.spelled])
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.letters = np.frombuffer(b"".join(self.spelled), np.uint8)
         self.words = WordIds(self.encode_words, False)
-        self.apart = lru_cache(1 << 20)(self._apart)
+        self.edges = lru_cache(1 << 16)(self._edges)
 
-    def _merged(self, parts: list[str]) -> list[str]:
+    def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]] | None:
+        """What merging makes of the piece's characters: the first part and the last part, from a
+        character to the whole, each with the rank at which it arose. None if the whole never arises."""
+        parts, since = list(piece), [-np.inf] * len(piece)
+        first, last = [(parts[0], -np.inf)], [(parts[-1], -np.inf)]
         while len(parts) > 1:
-            joined = [self.ranks.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(joined)
-            if best == -np.inf:
-                break
+            joined = [self.ranks.get(a + b, np.inf) for a, b in zip(parts, parts[1:])]
+            best = min(joined)
+            if best == np.inf:
+                return None
             i = joined.index(best)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
-
-    def _apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both gives just these two pieces; ``left`` may be empty."""
-        return self._merged(list(left + right)) == ([left, right] if left else [right])
+            parts[i : i + 2], since[i : i + 2] = [parts[i] + parts[i + 1]], [max(best, since[i], since[i + 1])]
+            if i == 0:
+                first.append((parts[0], since[0]))
+            if i == len(parts) - 1:
+                last.append((parts[-1], since[-1]))
+        return first, last
+
+    def apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both gives just these two pieces; ``left`` may be empty.
+
+        Only the parts that touch can merge across, so these are followed as they grow.
+        """
+        edges = self.edges(right)
+        if edges is None or not left:
+            return edges is not None
+        before, after, i, j = self.edges(left)[1], edges[0], 0, 0
+        while True:
+            across = self.ranks.get(before[i][0] + after[j][0], np.inf)
+            grows_left = before[i + 1][1] if i + 1 < len(before) else np.inf
+            grows_right = after[j + 1][1] if j + 1 < len(after) else np.inf
+            if across < grows_left and across <= grows_right and across < np.inf:  # of equals, the left one merges first
+                return False
+            if grows_left == grows_right == np.inf:
+                return True
+            if grows_left <= grows_right:
+                i += 1
+            else:
+                j += 1
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of distinct words, found in the order of their trie."""
@@ -99,13 +133,19 @@ class Pieces:
         column = pc.fill_null(column, "")
         led = pc.if_else(pc.equal(column, ""), column, pc.binary_join_element_wise(" ", column, ""))
         data, offsets = texts.flat(led)
-        space, line = data == 32, data == 10
-        cuts = line.copy()
-        cuts[1:] |= line[:-1] | space[1:] & ~space[:-1]
+        cuts = np.zeros(len(data), bool)
+        cuts[1:] = self.never[data[:-1], data[1:]]
         return self.words.encode(data, *texts.find_words(data, offsets, _ANY, cuts))
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
+    def decode(self, column: pa.Array) -> list[str]:
+        """The text of each list of ids; null gives an empty one."""
+        ids = column.flatten().to_numpy()
+        sizes = self.sizes[ids]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        data = self.letters[np.repeat(self.begins[ids] - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
+        rows = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+        cuts = ends[np.concatenate([[0], np.cumsum(rows)])].tolist()
+        return [data[a:b].decode("utf-8", "replace")[1:] for a, b in zip(cuts, cuts[1:])]
 
 
 @cache
@@ -114,22 +154,28 @@ def pieces_of(model_file: str) -> Pieces:
     return Pieces(model_file)
 
 
-def encode(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, model_file: str, text_col: str = "text", decoded: str | None = None) -> DataFrame:
     """Replace the text column by ``ids``, the piece ids of the whole text.
 
     A null or empty text has no ids. Characters outside the vocabulary become byte pieces. A
-    column named ``ids`` is replaced; all others are kept.
+    column named ``ids`` is replaced; all others are kept. With ``decoded``, a column of that name
+    holds the text that the ids decode to, spelled out in the same pass.
     """
-    kept = [c for c in docs.columns if c not in (text_col, "ids")]
+    kept = [c for c in docs.columns if c not in (text_col, "ids", decoded)]
+    added = ["ids"] if decoded is None else ["ids", decoded]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.pieces(batches, text_col):
             found = pieces_of(model_file).encode(batch[text_col])
             ends = np.concatenate([[0], np.cumsum([len(ids) for ids in found])]).astype(np.int32)
             flat = np.concatenate(found).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.ListArray.from_arrays(ends, flat)], [*kept, "ids"])
+            new = [pa.ListArray.from_arrays(ends, flat)]
+            if decoded is not None:
+                new.append(pa.array(pieces_of(model_file).decode(new[0]), pa.string()))
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *new], [*kept, *added])
 
-    schema = T.StructType([*(docs.schema[c] for c in kept), T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    kinds = [T.ArrayType(T.IntegerType()), T.StringType()]
+    schema = T.StructType([*(docs.schema[c] for c in kept), *(T.StructField(*x) for x in zip(added, kinds))])
     return docs.select(*kept, text_col).mapInArrow(run, schema)
 
 
@@ -143,10 +189,10 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(model_file)
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                spelled = [pieces.decode(ids or ()) for ids in batch["ids"].to_pylist()]
-                yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(spelled, pa.string())], [*kept, "text"])
+            for at in range(0, whole.num_rows, 100):
+                batch = whole.slice(at, 100)
+                spelled = pa.array(pieces.decode(batch["ids"]), pa.string())
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), spelled], [*kept, "text"])
 
     schema = T.StructType([*(encoded.schema[c] for c in kept), T.StructField("text", T.StringType())])
     return encoded.select(*kept).mapInArrow(run, schema)
@@ -158,5 +204,4 @@ def piece_model(model_file: str | None = None) -> str:
 
 def encoded_documents(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
     """The piece ids of every document and the text that they decode to."""
-    model_file = piece_model(model_file)
-    return decode(encode(read(spark, root, "documents").select("doc_id", "text"), model_file), model_file)
+    return encode(read(spark, root, "documents").select("doc_id", "text"), piece_model(model_file), decoded="text")
