@@ -15,6 +15,7 @@ import os
 from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,6 +27,8 @@ from gamepulse.llm.corpus import read
 from gamepulse.llm.word_ids import WordIds
 
 MARK = "▁"
+#: Pairs of neighbouring pieces remembered by a worker process.
+KNOWN_PAIRS = 1 << 17
 _ANY = texts.byte_class(range(256))
 
 
@@ -43,6 +46,10 @@ class Pieces:
         self.ranks = {names[i]: -model.get_score(i) for i in plain}  # the least merges first
         self.bytes = {int(names[i][3:5], 16): i for i in every if model.is_byte(i)}
         self.longest = max(map(len, self.ids))
+        self.matches = ahocorasick.Automaton()  # finds the pieces that end at each character, longest first
+        for piece in self.ids:
+            self.matches.add_word(piece, piece)
+        self.matches.make_automaton()
         # ASCII neighbours that no piece holds side by side: nothing merges across, so words end there
         self.never = np.zeros((256, 256), bool)
         self.never[:128, :128] = True
@@ -60,6 +67,7 @@ class Pieces:
         self.letters = np.frombuffer(b"".join(self.spelled), np.uint8)
         self.words = WordIds(self.encode_words, False)
         self.edges = lru_cache(1 << 16)(self._edges)
+        self.apart = lru_cache(KNOWN_PAIRS)(self._apart)
 
     def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]] | None:
         """What merging makes of the piece's characters: the first part and the last part, from a
@@ -79,7 +87,7 @@ class Pieces:
                 last.append((parts[-1], since[-1]))
         return first, last
 
-    def apart(self, left: str, right: str) -> bool:
+    def _apart(self, left: str, right: str) -> bool:
         """Whether merging the characters of both gives just these two pieces; ``left`` may be empty.
 
         Only the parts that touch can merge across, so these are followed as they grow.
@@ -110,12 +118,13 @@ class Pieces:
             word = marked[k]
             shared = len(os.path.commonprefix((before, word)))
             del last[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                for begin in range(max(0, end - self.longest), end):
-                    piece = word[begin:end]
-                    if (piece in self.ids or begin == end - 1) and self.apart(last[begin], piece):
-                        last.append(piece)
-                        break
+            for at, piece in self.matches.iter(word, max(0, shared + 1 - self.longest)):
+                if at + 1 < len(last):
+                    continue  # settled before, or by a longer piece
+                last += word[len(last) - 1 : at]  # characters outside the vocabulary
+                if self.apart(last[at + 1 - len(piece)], piece):
+                    last.append(piece)
+            last += word[len(last) - 1 :]
             found, end = [], len(word)
             while end:
                 piece = last[end]
