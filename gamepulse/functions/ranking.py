@@ -106,7 +106,8 @@ def sum_of_lowest(
 
     Only a histogram of (group, bucket) counts and sums is shuffled, plus the rows of the one
     bucket per group that straddles the k-th row; every other row is settled by its bucket alone.
-    ``bucket`` must be non-decreasing along ``order_cols``.
+    ``bucket`` must be non-decreasing along ``order_cols``. The straddling buckets, at most one
+    per row of ``quota``, are broadcast, so ``quota`` must be small (a row per run, not per user).
     """
     tmp = df.withColumn("__b", bucket).withColumn("__v", value)
     hist = tmp.groupBy(*part_cols, "__b").agg(F.count(F.lit(1)).alias("__n"), F.sum("__v").alias("__s"))
@@ -120,7 +121,7 @@ def sum_of_lowest(
     )
     inner = Window.partitionBy(*part_cols).orderBy(*order_cols)
     partial = (
-        tmp.join(straddle, [*part_cols, "__b"])
+        tmp.join(F.broadcast(straddle), [*part_cols, "__b"])
         .withColumn("__r", F.row_number().over(inner))
         .where(F.col("__r") <= F.col("__left"))
         .groupBy(*part_cols)

@@ -92,7 +92,7 @@ def measured_concurrency(sessions: DataFrame) -> DataFrame:
 
     Each closed session is open on [login, logout); it is split at midnight into per-day pieces.
     Opens (+1) and closes (-1) are netted per instant, so a session ending when another starts
-    never overlaps it. The open count is a running sum within the day, computed per day-hour and
+    never overlaps it; times count from the day's midnight. The open count is a running sum within the day, computed per day-hour and
     offset by the earlier hours of the day.
     """
     s = sessions.where(F.col("logout_time").isNotNull() & (F.col("logout_time") > F.col("login_time"))).select(
@@ -100,17 +100,14 @@ def measured_concurrency(sessions: DataFrame) -> DataFrame:
     )
     first_day = F.floor(F.col("a") / F.lit(MICROS_PER_DAY))
     last_day = F.floor((F.col("z") - F.lit(1)) / F.lit(MICROS_PER_DAY))
-    pieces = s.select("a", "z", F.explode(F.sequence(first_day, last_day)).alias("d")).select(
-        "d",
-        F.greatest("a", F.col("d") * F.lit(MICROS_PER_DAY)).alias("a"),
-        F.least("z", (F.col("d") + 1) * F.lit(MICROS_PER_DAY)).alias("z"),
-    )
-    open_time = pieces.groupBy("d").agg(F.sum(F.col("z") - F.col("a")).alias("open_us"))
-    changes = pieces.select("d", F.col("a").alias("t"), F.lit(1).alias("delta")).unionByName(
-        pieces.select("d", F.col("z").alias("t"), F.lit(-1).alias("delta"))
+    midnight = F.col("d") * F.lit(MICROS_PER_DAY)
+    opened = F.greatest(F.col("a") - midnight, F.lit(0)).alias("t")
+    closed = F.least(F.col("z") - midnight, F.lit(MICROS_PER_DAY)).alias("t")
+    changes = s.select("a", "z", F.explode(F.sequence(first_day, last_day)).alias("d")).select(
+        "d", F.inline(F.array(F.struct(opened, F.lit(1).alias("delta")), F.struct(closed, F.lit(-1).alias("delta"))))
     )
     net = changes.groupBy("d", "t").agg(F.sum("delta").alias("delta")).withColumn(
-        "h", F.floor((F.col("t") - F.col("d") * F.lit(MICROS_PER_DAY)) / F.lit(3_600_000_000))
+        "h", F.floor(F.col("t") / F.lit(3_600_000_000))
     )
     hours = net.groupBy("d", "h").agg(F.sum("delta").alias("hour_delta"))
     before = Window.partitionBy("d").orderBy("h").rowsBetween(Window.unboundedPreceding, -1)
@@ -119,8 +116,9 @@ def measured_concurrency(sessions: DataFrame) -> DataFrame:
     level = net.join(hours.select("d", "h", "offset"), ["d", "h"]).withColumn(
         "open", F.col("offset") + F.sum("delta").over(running)
     )
-    peak = level.groupBy("d").agg(F.max("open").alias("pcu"))
-    return peak.join(open_time, "d").select(
+    # closing times less opening times are the time spent open; a decimal cannot overflow on the way
+    open_us = F.sum((-F.col("t") * F.col("delta")).cast("decimal(20,0)"))
+    return level.groupBy("d").agg(F.max("open").alias("pcu"), open_us.cast("double").alias("open_us")).select(
         F.date_add(F.lit("1970-01-01").cast("date"), F.col("d").cast("int")).alias("day"),
         F.col("pcu").cast("long").alias("pcu"),
         (F.col("open_us") / F.lit(float(MICROS_PER_DAY))).alias("acu"),

@@ -33,10 +33,13 @@ def stage_difficulty(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unit_usage(spark: SparkSession, root: str) -> DataFrame:
-    """How often each unit is fielded, by how many players, and its battles' clear rate."""
+    """How often each unit is fielded, by how many players, and its battles' clear rate.
+
+    Repeated rows are read as they are: a unit counts once per battle.
+    """
     return ops.unit_usage(
-        slots(spark, root, ["battle_id", "slot_position", "unit_id", "user_id", "clear_yn"]),
-        ops.party_slots_from_lists(parties(spark, root)),
+        read_table(spark, root, "stage_unit_log"),
+        ops.party_slots_from_lists(read_table(spark, root, "party_composition_log")),
         read_table(spark, root, "unit_stats"),
     )
 

@@ -51,3 +51,8 @@ def test_sum_of_lowest_matches_brute_force(spark):
     data = sorted(rows.collect(), key=lambda r: (r.h, r.key))
     for g, k in ((0, 10), (1, 1000), (2, 5000)):
         assert got[g] == sum(r.v for r in [r for r in data if r.g == g][:k])
+
+
+def test_placebo_broadcasts_only_the_straddling_buckets(spark, sf):
+    joins = [line for line in _plan(experiments.placebo_test(spark, sf)).splitlines() if "Join" in line and "__b" in line]
+    assert joins and all("BroadcastHashJoin" in line and "BuildRight" in line for line in joins)
