@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once; bounds a task's memory. One longer text is handled alone.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -93,7 +93,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool) -> np.ndarray:
     """A 64-bit hash of every word; equal words have equal hashes wherever they stand."""
-    size = 1 << max(21, int(len(data)).bit_length())
+    size = 1 << max(19, int(len(data)).bit_length())
     up, down = _powers(size)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(byte_codes(lower)[data] * up[: len(data)], out=sums[1:])

@@ -9,7 +9,7 @@ import numpy as np
 from gamepulse.llm.texts import hash_words
 
 #: Words remembered by a worker process; at this number it starts afresh.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 1 << 18
 
 
 class WordIds:
