@@ -29,6 +29,8 @@ from gamepulse.llm.word_ids import WordIds
 MARK = "▁"
 #: Pairs of neighbouring pieces remembered by a worker process.
 KNOWN_PAIRS = 1 << 17
+#: Words remembered by a worker process, beside the pairs.
+KNOWN_WORDS = 1 << 18
 _ANY = texts.byte_class(range(256))
 
 
@@ -65,7 +67,7 @@ class Pieces:
         self.sizes = np.array([len(x) for x in self.spelled])
         self.begins = np.cumsum(self.sizes) - self.sizes
         self.letters = np.frombuffer(b"".join(self.spelled), np.uint8)
-        self.words = WordIds(self.encode_words, False)
+        self.words = WordIds(self.encode_words, False, KNOWN_WORDS)
         self.edges = lru_cache(1 << 16)(self._edges)
         self.apart = lru_cache(KNOWN_PAIRS)(self._apart)
 

@@ -9,14 +9,14 @@ import numpy as np
 from gamepulse.llm.texts import hash_words
 
 #: Words remembered by a worker process; at this number it starts afresh.
-KNOWN_WORDS = 1 << 18
+KNOWN_WORDS = 1_000_000
 
 
 class WordIds:
     """Remembers the ids of words, so that each goes through ``encode_words`` once per process."""
 
-    def __init__(self, encode_words: Callable[[list[str]], list[Sequence[int]]], lower: bool):
-        self.encode_words, self.lower = encode_words, lower
+    def __init__(self, encode_words: Callable[[list[str]], list[Sequence[int]]], lower: bool, most: int = KNOWN_WORDS):
+        self.encode_words, self.lower, self.most = encode_words, lower, most
         self._forget()
 
     def _forget(self) -> None:
@@ -41,7 +41,7 @@ class WordIds:
         """The ids of each row, whose words are given by their bytes in ``data``."""
         hashes, at, inverse = np.unique(hash_words(data, starts, ends, self.lower), return_index=True, return_inverse=True)
         hashes = hashes.tolist()
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known) > self.most:
             self._forget()
         new = [k for k, h in enumerate(hashes) if h not in self.known]
         if new:
