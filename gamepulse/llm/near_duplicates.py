@@ -6,6 +6,10 @@ documents meet; each member is compared with two leaders of its bucket, not with
 bands, nested in the first, part crowded buckets into more and more alike ones with leaders of
 their own. Pairs are confirmed on the full shingle sets. Alternating large-star and small-star
 steps then join the links into components.
+
+Buckets whose members are not all in one component by then may hide more links, as where many
+documents share a template. Two sets that are alike enough share one of their rarest shingles, so
+an exact join on those finds every remaining pair across components.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ PERCENT = 80
 BANDS = 40
 #: Minima in a band and in the longer bands that begin with it.
 DEPTHS = (6, 9, 12, 16)
+#: Bits of a shingle by which it is counted to tell rare ones from common ones.
+COUNTED_BITS = 20
 _WORD = texts.byte_class(set(range(256)) - set(b" \t\n\v\f\r"))
 
 
@@ -101,8 +107,8 @@ def _members(classes: DataFrame) -> DataFrame:
     return classes.select("id", "n_shingles", "bands").mapInArrow(run, f"id long, n_shingles long, {columns}")
 
 
-def _candidates(classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes that share a bucket, of which one leads it; sizes too far apart are left out."""
+def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The members of shared buckets, and pairs of a member and a leader; sizes too far apart are left out."""
     members, pairs = _members(classes), None
     for depth in DEPTHS:
         key = f"d{depth}"
@@ -121,21 +127,91 @@ def _candidates(classes: DataFrame, percent: int) -> DataFrame:
                             f"{percent} * greatest(n_shingles, led.n_shingles)")
         found = found.select(F.least("id", "led.id").alias("a"), F.greatest("id", "led.id").alias("b"))
         pairs = found if pairs is None else pairs.unionByName(found)
-    return stored(pairs.distinct(), "candidate-pairs")
-
+    return members, stored(pairs.distinct(), "candidate-pairs")
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are alike enough."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
+def _full_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The shingle sets of the documents with the given ids."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.pieces(batches, "text"):
             hashes, firsts = shingle_sets(batch["text"], words)
             sets = pa.ListArray.from_arrays(firsts.astype(np.int32), hashes.view(np.int64))
             yield pa.RecordBatch.from_arrays([batch["id"], sets], ["id", "shingles"])
 
-    wanted = docs.join(small_side(stored(ends, "compared-ids")), "id", "left_semi")
-    sets = stored(wanted.mapInArrow(run, "id long, shingles array<long>"), "shingle-sets")
+    wanted = docs.join(small_side(stored(ids.distinct(), "compared-ids")), "id", "left_semi")
+    return stored(wanted.mapInArrow(run, "id long, shingles array<long>"), "shingle-sets")
+
+
+def _undecided(members: DataFrame, joined: DataFrame) -> DataFrame:
+    """The members, with their components, of buckets that hold several components and pairs not compared."""
+    key = f"d{DEPTHS[0]}"
+    placed = members.select("id", key).join(small_side(joined), "id", "left")
+    placed = placed.select("id", key, F.coalesce("component_id", "id").alias("component_id"))
+    mixed = placed.groupBy(key).agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"), F.count("*").alias("n"))
+    mixed = stored(mixed.where("n > 2 and low < high").select(key), "mixed-buckets")
+    return stored(placed.join(small_side(mixed), key, "left_semi").select("id", "component_id").distinct(), "undecided")
+
+
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """Per set the shingles of which a set alike enough has at least one, with their ``place`` by rarity.
+
+    Of two such sets, the smaller (or either, if equal) has one among those marked ``early``. This
+    holds for any common order of the shingles; counts by ``COUNTED_BITS`` bits put common ones last.
+    """
+    def flat(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                hashes = batch["shingles"].flatten().to_numpy()
+                sizes = batch["shingles"].value_lengths().to_numpy()
+                yield batch, hashes, sizes, (hashes.view(np.uint64) >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTED_BITS, np.int64)
+        for *_, cells in flat(batches):
+            counts += np.bincount(cells, minlength=len(counts))
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["cell", "n"])
+
+    cells = sets.select("shingles").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    counts[cells["cell"]] = cells["n"]
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, hashes, sizes, cells in flat(batches):
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            hashes = hashes[np.lexsort((hashes, shared.value[cells], row))]
+            place = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
+            n = sizes.astype(np.int64)[row]
+            keep = place <= n - -(-percent * n // 100)
+            early = place <= n - -(-2 * percent * n // (100 + percent))
+            columns = [hashes, batch["id"].to_numpy()[row], batch["component_id"].to_numpy()[row], n, place, early]
+            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in columns], names)
+
+    names = ["shingle", "id", "component_id", "n", "place", "early"]
+    return sets.select("id", "component_id", "shingles").mapInArrow(
+        pick, "shingle long, id long, component_id long, n long, place long, early boolean")
+
+
+def _across(sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets in different components that can be alike enough by their rarest shingles.
+
+    Rows first meet the components that have their shingle, so members of one component never meet.
+    """
+    rows = stored(_rarest(sets, percent), "rarest-shingles")
+    early = rows.where("early").select("shingle", F.col("component_id").alias("other"), F.struct("id", "n", "place").alias("small"))
+    others = stored(early.groupBy("shingle", "other").agg(F.min("small.n").alias("least")), "shingle-components")
+    met = rows.join(small_side(others), "shingle").where("component_id <> other and least <= n")
+    held = stored(early.join(small_side(stored(met.select("shingle", "other").distinct(), "met-components")), ["shingle", "other"], "left_semi"), "met-sets")
+    pairs = met.join(small_side(held), ["shingle", "other"]).where(
+        f"small.n <= n and 100 * small.n >= {percent} * n and "
+        f"{100 + percent} * least(small.n - small.place, n - place) >= {percent} * (small.n + n)")
+    return stored(pairs.select(F.least("id", "small.id").alias("a"), F.greatest("id", "small.id").alias("b")).distinct(), "rare-pairs")
+
+
+def _confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are alike enough."""
     first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -190,9 +266,14 @@ def find_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, id_
     ids = sketches.select("id", "n_shingles", "same").join(classes, "same", "left")
     ids = stored(ids.select("id", "n_shingles", F.coalesce("class", "id").alias("class")), "classified")
     leading = sketches.join(ids.where("n_shingles > 0 and id = class").select("id"), "id", "left_semi")
-    links = _confirmed(docs, _candidates(leading, percent), words, percent)
-    joined = stored(components(links).withColumnRenamed("id", "class"), "components")
-    out = ids.join(small_side(joined), "class", "left").withColumn("component_id", F.coalesce("component_id", "class"))
+    members, pairs = _candidates(leading, percent)
+    sets = _full_sets(docs, members.select("id"), words)
+    joined = stored(components(_confirmed(sets, pairs, percent)), "components")
+    undecided = sets.join(small_side(_undecided(members, joined)), "id")
+    more = stored(_confirmed(sets, _across(undecided, percent), percent), "links-across")
+    if not more.isEmpty():
+        joined = stored(components(more.unionByName(joined.select(F.col("id").alias("a"), F.col("component_id").alias("b")))), "components")
+    out = ids.join(small_side(joined.withColumnRenamed("id", "class")), "class", "left").withColumn("component_id", F.coalesce("component_id", "class"))
     return out.select(F.col("id").alias(id_col), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
 
 

@@ -164,6 +164,18 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_among_many_of_one_template(spark):
+    """Made-up documents share most words; only each pair's own words make it alike enough."""
+    template = " ".join(f"t{i}" for i in range(165))
+    own = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    texts = [f"{template} {own(f'single{i}', 26)}" for i in range(3000)]
+    for i in range(200):
+        texts += [f"{template} {own(f'pair{i}', 6)} {own(f'{side}{i}', 20)}" for side in "ab"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.find_groups(rows, words=4).collect()}
+    assert got == {i: i - (i >= 3000 and i % 2) for i in range(len(texts))}
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf):
     kept = spark.read.parquet(f"{sf}/documents.parquet").withColumnRenamed("n_chars", "score")
     for _, stage in corpus_pipeline.STAGES[:-1]:
