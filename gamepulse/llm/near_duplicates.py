@@ -31,7 +31,7 @@ BANDS = 40
 #: Minima in a band and in the longer bands that begin with it.
 DEPTHS = (6, 9, 12, 16)
 #: Bits of a shingle by which it is counted to tell rare ones from common ones.
-COUNTED_BITS = 20
+COUNTED_BITS = 16
 _WORD = texts.byte_class(set(range(256)) - set(b" \t\n\v\f\r"))
 
 
