@@ -55,17 +55,24 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(found) if len(ends) else np.zeros((ORDERS, 0), np.int64), row[ends]
 
 
+def _labelled(docs: DataFrame, text_col: str, lang_col: str, per_language: int) -> tuple[DataFrame | None, dict[str, int]]:
+    """Labelled texts, about ``per_language`` of each language at most, and how many there are in all."""
+    docs = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
+    sizes = dict(docs.groupBy("lang").count().toPandas().sort_values("lang").itertuples(index=False))
+    if not sizes:
+        return None, sizes
+    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))]), F.col("lang"))
+    return docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003), sizes
+
+
 def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
           per_language: int = LEARNED_PER_LANGUAGE) -> Model:
     """Fit a model to labelled texts; rows with a null text or language teach nothing."""
-    docs = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    sizes = dict(docs.groupBy("lang").count().toPandas().sort_values("lang").itertuples(index=False))
+    picked, sizes = _labelled(docs, text_col, lang_col, per_language)
     languages = list(sizes)
     if not languages:
         return Model([], np.zeros(0), np.zeros((0, BUCKETS)))
     number = {lang: i for i, lang in enumerate(languages)}
-    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))]), F.col("lang"))
-    picked = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(number) * BUCKETS, np.int64)
@@ -85,14 +92,16 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     return Model(languages, np.log([n / total for n in sizes.values()]), np.log(counts / counts.sum(1, keepdims=True)))
 
 
-def predict(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
+def predict(docs: DataFrame, model: Model, text_col: str = "text", with_fit: bool = False) -> DataFrame:
     """Add ``lang_pred``, the likeliest language, and ``score``, its probability under the model.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the
-    model knows no language. Equal scores go to the language first in order. Columns with those
-    two names are replaced, all others kept.
+    model knows no language. Equal scores go to the language first in order. ``with_fit`` also adds
+    ``fit``, the mean log-probability of the text's n-grams in that language: the score only weighs
+    the known languages against each other. Columns with the added names are replaced, all others kept.
     """
-    docs = docs.drop("lang_pred", "score")
+    names_added = ["lang_pred", "score", "fit"][: 3 if with_fit else 2]
+    docs = docs.drop(*names_added)
     columns = docs.columns
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -108,13 +117,26 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
             odds = np.exp(total - total.max(1, keepdims=True))
             best = np.where(known, total.argmax(1), len(languages))
             score = np.where(known, odds.max(1) / odds.sum(1), 0.0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names[best], pa.string()), pa.array(score)],
-                                             [*columns, "lang_pred", "score"])
+            found = [pa.array(names[best], pa.string()), pa.array(score)]
+            if with_fit:
+                prior = priors[total.argmax(1)] if languages else 0.0
+                found.append(pa.array((total.max(1) - prior) / (ORDERS * np.maximum(np.bincount(row, minlength=n), 1))))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*columns, *names_added])
 
-    added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    added = [T.StructField(name, T.StringType() if name == "lang_pred" else T.DoubleType()) for name in names_added]
     return docs.mapInArrow(label, T.StructType([*docs.schema, *added]))
 
 
+def low_fits(docs: DataFrame, model: Model, quantile: float, text_col: str = "text", lang_col: str = "lang",
+             per_language: int = LEARNED_PER_LANGUAGE) -> dict[str, float]:
+    """Per language, the ``fit`` that only a ``quantile`` of its rightly predicted labelled texts stay below."""
+    picked, sizes = _labelled(docs, text_col, lang_col, per_language)
+    if not sizes:
+        return {}
+    found = predict(picked, model, with_fit=True).where("lang = lang_pred")
+    return {r.lang: r.low for r in found.groupBy("lang").agg(F.percentile_approx("fit", quantile).alias("low")).collect()}
+
+
 def held_out(doc_id: Column) -> Column:
     """A third of the documents, by their id, that no model may learn from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1

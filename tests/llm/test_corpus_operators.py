@@ -176,6 +176,19 @@ def test_near_duplicates_among_many_of_one_template(spark):
     assert got == {i: i - (i >= 3000 and i % 2) for i in range(len(texts))}
 
 
+def test_pipeline_drops_languages_without_labels(spark, sf):
+    labelled = spark.read.parquet(f"{sf}/documents.parquet")
+    unlearned = ["Все люди рождаются свободными и равными в своем достоинстве и правах.",
+                 "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+                 "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα."]
+    learned = ["All human beings are born free and equal in dignity and rights."]
+    more = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(learned + unlearned)], "doc_id long, text string")
+    docs = labelled.unionByName(more, allowMissingColumns=True)
+    kept = corpus_pipeline.known_language(spark, docs, sf)
+    assert kept.where("lang is not null").count() == labelled.count()
+    assert [r.doc_id for r in kept.where("lang is null").collect()] == [-1]
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf):
     kept = spark.read.parquet(f"{sf}/documents.parquet").withColumnRenamed("n_chars", "score")
     for _, stage in corpus_pipeline.STAGES[:-1]:
