@@ -189,6 +189,14 @@ def test_pipeline_drops_languages_without_labels(spark, sf):
     assert [r.doc_id for r in kept.where("lang is null").collect()] == [-1]
 
 
+def test_pipeline_groups_rows_with_null_and_repeated_ids(spark, sf):
+    rows = [(None, "a text of its own without an id"), (None, "another text without an id"), (7, "the same row twice"),
+            (7, "the same row twice"), (None, "a copy with and without id"), (9, "a copy with and without id"), (7, "same id but other text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, sf)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({*rows} - {(None, "a copy with and without id")}, key=str)
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf):
     kept = spark.read.parquet(f"{sf}/documents.parquet").withColumnRenamed("n_chars", "score")
     for _, stage in corpus_pipeline.STAGES[:-1]:
