@@ -26,6 +26,8 @@ INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i ins kbd label
 #: Elements that never hold main text.
 ASIDE = frozenset("head title nav footer aside script style noscript template iframe svg button select textarea object "
                   "dialog menu".split())
+#: Elements that can stand in a head; any other ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta title style script noscript noframes template".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog menu".split())
 #: First or last words of class names and ids of boxes around the article.
 BOXES = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -69,7 +71,13 @@ class PageParser(HTMLParser):
                         return True
         return False
 
+    def _end_head(self) -> None:
+        if any(x.tag == "head" for x in self.open):
+            self.handle_endtag("head")
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._end_head()
         block = tag not in INLINE
         if block:
             self.text.append(" ")
@@ -93,6 +101,8 @@ class PageParser(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.open[-1].tag == "head" and data.strip():
+            self._end_head()
         top = self.open[-1]
         if not top.skip:
             self.text.append(data)

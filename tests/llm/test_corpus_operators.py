@@ -116,6 +116,12 @@ def test_main_text():
     assert main_text(None) == main_text("") == ""
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<img src=x>", "", "<body><article><p>"])
+def test_main_text_without_end_of_head(start):
+    page = f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>\n{start}The article's text</html>"
+    assert main_text(page) == "The article's text"
+
+
 def test_token_files_equal_the_library(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
