@@ -203,6 +203,15 @@ def test_pipeline_groups_rows_with_null_and_repeated_ids(spark, sf):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted({*rows} - {(None, "a copy with and without id")}, key=str)
 
 
+def test_pipeline_keeps_documents_with_a_short_benchmark_answer(spark, tmp_path):
+    items = [(1, "Paris"), (2, "one two three four five six"), (3, None), (4, "été 漢字")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["We went to Paris in the spring", "Paris!", "so one two three four five six it is", "l' été 漢字", "nothing", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 4, 5]
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf):
     kept = spark.read.parquet(f"{sf}/documents.parquet").withColumnRenamed("n_chars", "score")
     for _, stage in corpus_pipeline.STAGES[:-1]:
