@@ -1,8 +1,9 @@
 """The main text of web pages by composite text density.
 
 For every element of a page the characters per tag are computed and lowered by the share of links.
-The element whose children have the largest sum of densities holds the article. The least density
-on the path from there up to the body is the threshold at which neighbouring blocks belong to it.
+The element whose children have the largest sum of densities holds the article. If it lies in an
+``article`` or ``main`` element, that element is the text. Otherwise the least density on the path
+from there up to the body is the threshold at which neighbouring blocks belong to it.
 """
 
 from __future__ import annotations
