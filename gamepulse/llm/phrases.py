@@ -111,18 +111,18 @@ def _cells(keys: np.ndarray) -> np.ndarray:
 def _frequent_cells(docs: DataFrame, min_count: int) -> np.ndarray:
     """A bit for each cell of keys that has a word or a pair of words with at least ``min_count`` occurrences.
 
-    However many words there are, this takes ``2 ** CELL_BITS`` bits. Words that share a cell with a
-    frequent one are merely counted again.
+    However many words there are, this takes ``2 ** CELL_BITS`` bits. Keys are counted by half of their
+    bits to move less; words that then pass for frequent ones are merely counted again.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.pieces(batches, "text", INDEX_BYTES):
             found = _Tokens(batch)
             for keys in (found.keys, found.pairs[found.joined]):
-                keys, counts = np.unique(keys, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int32))], ["key", "n"])
+                keys, counts = np.unique((keys >> np.uint64(32)).astype(np.uint32), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int32)), pa.array(counts.astype(np.int32))], ["key", "n"])
 
-    counts = docs.mapInArrow(run, "key long, n int").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    cell = F.shiftrightunsigned("key", 64 - CELL_BITS) + 1
+    counts = docs.mapInArrow(run, "key int, n int").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    cell = F.shiftrightunsigned("key", 32 - CELL_BITS) + 1
     blocks = counts.groupBy(F.bitmap_bucket_number(cell).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
     bits = np.zeros((1 << CELL_BITS) // 8, np.uint8)
     for block, found in blocks.collect():
