@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.functions.expr import count_true
+from gamepulse.session import materialize
 
 
 def party_lists_from_slots(slots: DataFrame) -> DataFrame:
@@ -86,3 +87,29 @@ def party_synergy_clear_rate(parties: DataFrame, band_size: int = 20) -> DataFra
         F.count(F.lit(1)).alias("battles"),
         (count_true("clear_yn") / F.count(F.lit(1))).alias("clear_rate"),
     )
+
+
+def unit_pairs(slots: DataFrame, party_slots: DataFrame) -> DataFrame:
+    """Per pair of units: battles that fielded both, their clear rate, and the lift against chance.
+
+    The pairs are formed inside each battle, which has a handful of units, and counted where they arise,
+    so what is moved is a row per battle and then one per pair. A unit paired with itself counts the
+    battles that fielded it, and the pair without units counts all battles.
+    """
+    columns = ["battle_id", "unit_id", "clear_yn"]
+    fielded = slots.select(*columns).unionByName(party_slots.select(*columns)).where(F.col("unit_id").isNotNull())
+    teams = fielded.groupBy("battle_id").agg(F.sort_array(F.collect_set("unit_id")).alias("units"), F.max("clear_yn").alias("clear_yn"))
+    pairs = F.expr("""concat(array(named_struct('a', cast(null as bigint), 'b', cast(null as bigint))),
+        flatten(transform(units, (a, i) -> transform(slice(units, i + 1, size(units)), b -> named_struct('a', a, 'b', b)))))""")
+    counted = teams.select(F.explode(pairs).alias("pair"), "clear_yn").groupBy("pair.a", "pair.b").agg(
+        F.count("*").alias("battles"), F.avg(F.col("clear_yn").cast("double")).alias("clear_rate"))
+    counted = materialize(counted)
+    alone = counted.where("a = b")
+    total = counted.where("a is null").select("battles").scalar()
+    return (
+        counted.where("a < b")
+        .join(alone.select("a", F.col("battles").cast("double").alias("of_a")), "a")
+        .join(alone.select("b", F.col("battles").cast("double").alias("of_b")), "b")
+        .select(F.col("a").alias("unit_a"), F.col("b").alias("unit_b"), "battles", "clear_rate",
+                (F.col("battles") * total / (F.col("of_a") * F.col("of_b"))).alias("lift"))
+    )

@@ -16,6 +16,10 @@ from gamepulse.functions.expr import grade_from_rank, grade_rank
 MICROS_PER_DAY = 86_400_000_000
 
 
+#: Items kept in a sketch of session lengths; ranks are then off by well under 1%.
+LENGTH_SKETCH_SIZE = 1000
+
+
 def _micros(c) -> F.Column:
     """Microseconds since 1970-01-01 of a wall-clock timestamp, independent of the session
     time zone."""
@@ -125,6 +129,28 @@ def measured_concurrency(sessions: DataFrame) -> DataFrame:
     )
 
 
+def session_length_sketches(sessions: DataFrame, long_minutes: int = 120) -> DataFrame:
+    """Per day: closed sessions, those longer than ``long_minutes``, and a mergeable sketch of their lengths."""
+    closed = sessions.where("logout_time is not null and session_duration is not null")
+    return closed.groupBy(F.to_date("login_time").alias("day")).agg(
+        F.count("*").alias("sessions"), F.count_if(F.col("session_duration") > long_minutes).alias("long_sessions"),
+        F.kll_sketch_agg_bigint("session_duration", F.lit(LENGTH_SKETCH_SIZE)).alias("lengths"))
+
+
+def session_length_distribution(sketches: DataFrame, period=None) -> DataFrame:
+    """Quartiles of the session length and the share of long sessions per day, or per any ``period``.
+
+    ``period`` is an expression of ``day``, such as its month; the days' sketches are merged, so no
+    session is read again. The quartiles are lengths that occur, within 1% of their exact rank.
+    """
+    if period is not None:
+        sketches = sketches.groupBy(period.alias("day")).agg(
+            F.sum("sessions").alias("sessions"), F.sum("long_sessions").alias("long_sessions"), F.kll_merge_agg_bigint("lengths").alias("lengths"))
+    quartile = lambda share: F.kll_sketch_get_quantile_bigint("lengths", F.lit(share))
+    return sketches.select("day", "sessions", quartile(0.25).alias("p25"), quartile(0.5).alias("p50"), quartile(0.75).alias("p75"),
+                           (F.col("long_sessions") / F.col("sessions")).alias("long_share"))
+
+
 ACTIVITY_COLUMNS = [
     "user_id", "event_date", "login_yn", "playtime_minutes", "level", "stage_clear_yn", "gacha_result",
     "gacha_try_count", "item_use_count", "session_count",

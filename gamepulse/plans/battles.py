@@ -44,6 +44,12 @@ def unit_usage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def unit_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Which units are fielded together, how much more often than by chance, and how often they clear."""
+    parties = read_table(spark, root, "party_composition_log")
+    return ops.unit_pairs(read_table(spark, root, "stage_unit_log"), ops.party_slots_from_lists(parties))
+
+
 def pilot_synergy_effect(spark: SparkSession, root: str) -> DataFrame:
     """Clear rate of battle slots by pilot-unit synergy grade."""
     return ops.pilot_synergy_effect(
@@ -106,3 +112,17 @@ SELECT synergy_type, CAST(floor((stage_id - 1) / 20) AS INTEGER) AS stage_band,
        count(*) FILTER (WHERE clear_yn) / count(*) AS clear_rate
 FROM p GROUP BY 1, 2
 """
+
+UNIT_PAIRS_SQL = """
+WITH f AS (
+  SELECT battle_id, unit_id, clear_yn FROM stage_unit_log
+  UNION
+  SELECT battle_id, CAST(trim(u) AS BIGINT), clear_yn
+  FROM (SELECT battle_id, clear_yn, unnest(string_split(unit_ids, ',')) AS u FROM party_composition_log)),
+n AS (SELECT unit_id, count(*) AS n FROM f GROUP BY 1)
+SELECT a.unit_id AS unit_a, b.unit_id AS unit_b, count(*)::BIGINT AS battles, avg(a.clear_yn::INT) AS clear_rate,
+       count(*) * (SELECT count(DISTINCT battle_id) FROM f)::DOUBLE / (any_value(x.n)::DOUBLE * any_value(y.n)) AS lift
+FROM f a JOIN f b ON a.battle_id = b.battle_id AND a.unit_id < b.unit_id
+JOIN n x ON x.unit_id = a.unit_id JOIN n y ON y.unit_id = b.unit_id
+GROUP BY 1, 2
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamepulse.operators import attribution
 from gamepulse.operators import experiments as ops
 from gamepulse.plans import inputs
 from gamepulse.session import materialize
@@ -52,6 +53,13 @@ def treatment_effect(spark: SparkSession, root: str, as_of=AS_OF, n: int = 90) -
     return ops.treatment_effect(ops.treatment_frame(impressions_in_window(spark, root, as_of, n)))
 
 
+def campaign_attribution(spark: SparkSession, root: str, window: int = 7) -> DataFrame:
+    """Real purchases, payers and revenue credited to each arm's clicks of the last ``window`` days."""
+    clicks = inputs.impressions(spark, root, None, ["user_id", "campaign_date", "click_yn", "reward_amount"])
+    payments = inputs.payments(spark, root, None, ["user_id", "purchase_date", "purchase_amount"])
+    return attribution.campaign_attribution(clicks, payments, window)
+
+
 def placebo_test(spark: SparkSession, root: str, as_of=AS_OF, n: int = 90, runs: int = 20, seed: int = 42) -> DataFrame:
     """Placebo effects under ``runs`` seeded reassignments of the treatment."""
     frame = materialize(ops.treatment_frame(impressions_in_window(spark, root, as_of, n)).select(
@@ -150,3 +158,19 @@ g AS (SELECT n::BIGINT AS rows, n1::BIGINT AS treated,
              CASE WHEN n1 > 0 AND n1 < n THEN sqrt((syy - sxy * sxy / sxx) / (n - 2) / sxx) END AS std_error FROM f)
 SELECT rows, treated, ate, std_error, {_pvalue_sql('pow(ate / std_error, 2)')} AS p_value FROM g
 """
+
+CAMPAIGN_ATTRIBUTION_SQL = """
+WITH c AS (SELECT DISTINCT user_id, campaign_date, CASE WHEN reward_amount = 1500 THEN 'B' ELSE 'A' END AS arm
+           FROM marketing_events WHERE click_yn),
+p AS (SELECT DISTINCT * FROM purchases),
+l AS (SELECT p.purchase_id, p.user_id, p.purchase_date, p.purchase_amount, max(c.campaign_date) AS clicked
+      FROM p LEFT JOIN c ON c.user_id = p.user_id AND c.campaign_date BETWEEN p.purchase_date - 7 AND p.purchase_date
+      GROUP BY ALL),
+a AS (SELECT coalesce(c.arm, 'none') AS arm, l.* FROM l LEFT JOIN c ON c.user_id = l.user_id AND c.campaign_date = l.clicked),
+s AS (SELECT arm, count(*) AS purchases, count(DISTINCT user_id) AS payers, sum(purchase_amount) AS revenue,
+             avg(purchase_date - clicked) AS avg_days FROM a GROUP BY 1),
+k AS (SELECT arm, count(*) AS clicks FROM c GROUP BY 1)
+SELECT arm, coalesce(clicks, 0)::BIGINT AS clicks, coalesce(purchases, 0)::BIGINT AS purchases,
+       coalesce(payers, 0)::BIGINT AS payers, coalesce(revenue, 0)::DOUBLE AS revenue, avg_days
+FROM k FULL JOIN s USING (arm)
+"""

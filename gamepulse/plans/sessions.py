@@ -25,6 +25,12 @@ def session_stats_daily(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def session_length_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: closed sessions, quartiles of their length and the share of those over two hours."""
+    sessions = inputs.table(spark, root, "session_log", None, ["login_time", "logout_time", "session_duration"])
+    return ops.session_length_distribution(ops.session_length_sketches(sessions))
+
+
 def measured_concurrency(spark: SparkSession, root: str) -> DataFrame:
     """True daily peak and time-weighted average of concurrent sessions."""
     return ops.measured_concurrency(

@@ -59,6 +59,7 @@ TABLES: dict[str, StructType] = {
         ("user_id", S), ("campaign_date", D), ("impression_yn", B), ("click_yn", B),
         ("conversion_yn", B), ("reward_amount", F), ("ad_cost", F), ("ad_revenue", F),
     ),
+    "churn_score_log": _schema(("user_id", S), ("score_date", D), ("churn_risk_score", F)),
     "unit_stats": _schema(
         ("unit_id", L), ("unit_name", S), ("unit_grade", S), ("unit_type", S), ("unit_series", S),
         ("strong_stage_type", S),
@@ -85,6 +86,7 @@ COPY_KEYS: dict[str, list[str] | None] = {
     "party_composition_log": ["battle_id"],
     "purchases": ["purchase_id"],
     "marketing_events": ["user_id", "campaign_date"],
+    "churn_score_log": ["user_id", "score_date"],
 }
 
 # Day on which each daily table's record happened (the event date), as a SQL expression.
@@ -97,6 +99,7 @@ EVENT_DAY: dict[str, str] = {
     "party_composition_log": "event_date",
     "purchases": "purchase_date",
     "marketing_events": "campaign_date",
+    "churn_score_log": "score_date",
 }
 
 DAILY_TABLES = [

@@ -11,7 +11,7 @@ import duckdb
 TABLE_NAMES = [
     "players", "daily_activity", "session_log", "gacha_history", "stage_clear_log",
     "stage_unit_log", "party_composition_log", "purchases", "marketing_events", "unit_stats",
-    "pilot_unit_synergy", "gacha_event_log", "events",
+    "pilot_unit_synergy", "gacha_event_log", "churn_score_log", "events",
 ]
 
 
