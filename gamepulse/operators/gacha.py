@@ -49,6 +49,13 @@ def merge_inventory(inventory: DataFrame, draws: DataFrame, start, end) -> DataF
     return inventory.select(*INVENTORY_COLUMNS).unionByName(fresh.select(*INVENTORY_COLUMNS))
 
 
+def refresh_inventory(inventory: DataFrame, draws: DataFrame) -> DataFrame:
+    """The inventory after further ``draws`` of any day: new pairs are added, and a late draw from
+    before a pair's date moves that date back, as if all draws had been there from the start."""
+    return inventory.select(*INVENTORY_COLUMNS).unionByName(build_inventory(draws)).groupBy("user_id", "unit_id").agg(
+        F.min("acquired_date").alias("acquired_date"))
+
+
 def banner_days(banners: DataFrame) -> DataFrame:
     """One row per banner and calendar day it runs (start..end, both included)."""
     ok = banners.where(F.col("event_start_date") <= F.col("event_end_date"))

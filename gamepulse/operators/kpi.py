@@ -130,11 +130,13 @@ def daily_metrics(
     players: DataFrame,
     as_of,
     start=DATA_START,
+    quiet: bool = False,
 ) -> DataFrame:
     """The daily KPI table for every calendar day from ``start`` to ``as_of - 1``.
 
     ``activity`` holds one row per player-day and ``purchases`` one row per payment (callers
-    drop re-delivered copies). Quiet days appear with zeros; no activity at all gives no rows.
+    drop re-delivered copies). Quiet days appear with zeros; no activity at all gives no
+    rows, unless ``quiet`` asks for zeros then too.
     """
     spark = activity.sparkSession
     as_of = as_date(as_of)
@@ -143,7 +145,9 @@ def daily_metrics(
     pur = purchases.where(F.col("purchase_date") <= F.lit(end))
 
     # no activity at all means no KPI rows: the spine is gated by a scalar subquery
-    spine = date_spine(spark, start, end).where(act.agg(F.max("event_date")).scalar().isNotNull())
+    spine = date_spine(spark, start, end)
+    if not quiet:
+        spine = spine.where(act.agg(F.max("event_date")).scalar().isNotNull())
 
     day = (
         spine.join(daily_active(act), "metric_date", "left")

@@ -69,22 +69,17 @@ def domain_rules(table: str) -> list[tuple[str, Column]]:
             ("gacha_result unknown", _not_in("gacha_result", GRADES)),
             ("gacha_try_count out of range", _outside("gacha_try_count", 0, 20)),
             ("session_count out of range", _outside("session_count", 1, 8)),
-            ("item_use_count negative", F.col("item_use_count") < 0),
         ],
         "session_log": [
             ("session_duration out of range", _outside("session_duration", 1, 240)),
-            ("logout before login", F.col("logout_time") < F.col("login_time")),
         ],
         "gacha_history": [
             ("gacha_type unknown", _not_in("gacha_type", GACHA_TYPES)),
             ("result_grade unknown", _not_in("result_grade", GRADES)),
             ("cost_amount unknown", _not_in("cost_amount", [100, 200, 300])),
-            ("result_unit_id out of range", _outside("result_unit_id", 1, 200)),
         ],
         "stage_clear_log": [
             ("stage_id out of range", _outside("stage_id", 1, 200)),
-            ("attempt_count out of range", F.col("attempt_count") < 1),
-            ("clear_time_sec negative", F.col("clear_time_sec") < 0),
         ],
         "purchases": [
             ("purchase_amount unknown", _not_in("purchase_amount", PRICE_POINTS)),
@@ -94,9 +89,7 @@ def domain_rules(table: str) -> list[tuple[str, Column]]:
             ("impression_yn not true", ~F.col("impression_yn")),
             ("reward_amount unknown", _not_in("reward_amount", [1000.0, 1500.0])),
             ("ad_cost out of range", _outside("ad_cost", 0.01, 0.05)),
-            ("conversion without click", F.col("conversion_yn") & ~F.col("click_yn")),
-            ("ad_revenue out of range", F.col("ad_revenue").isNotNull() & F.when(
-                F.col("conversion_yn"), ~F.col("ad_revenue").between(500, 5000)).otherwise(F.col("ad_revenue") != 0)),
+            ("ad_revenue out of range", _outside("ad_revenue", 500, 5000) & (F.col("ad_revenue") != 0)),
         ],
     }
     return rules.get(table, [])

@@ -20,11 +20,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.operators import gacha, kpi, players, quality
+from gamepulse.operators import gacha, kpi, players, quality, sessions
 from gamepulse.schemas import DAILY_TABLES, DIMENSION_TABLES, EVENT_DAY, TABLES
 from gamepulse.session import fresh_dir, work_dir
 from gamepulse.sources import store
-from gamepulse.sources.tables import as_date, once, read_table, table_path
+from gamepulse.sources.tables import as_date, once, read_days, read_table, table_path
 
 AS_OF = "2026-05-01"
 FACTS = {"activity": ("daily_activity", "event_date"), "purchases": ("purchases", "purchase_date"),
@@ -134,7 +134,7 @@ def daily_refresh(spark: SparkSession, root: str, day="2026-04-30", work: str |
 
     When the work folder holds no state yet, it is first built from every row delivered before
     D. Then only rows delivered on D are read: their event days are merged and overwritten, the
-    players' last login moves forward, new inventory pairs are merged, the snapshot and KPI
+    players' last login moves forward, the day's draws enter the inventory, the snapshot and KPI
     tables are rebuilt, and D's raw rows are copied to ``sync_to``. Rerunning D changes nothing.
     Returns the KPI table through D.
     """
@@ -161,12 +161,45 @@ def daily_refresh(spark: SparkSession, root: str, day="2026-04-30", work: str |
 
     draws_today = _rows(spark, root, "gacha_history", on_day).select("user_id", "gacha_date", "result_unit_id")
     inventory = store.read_current(spark, f"{work}/inventory")
-    store.replace_table(gacha.merge_inventory(inventory, draws_today, dt.date(1900, 1, 1), d), f"{work}/inventory")
+    store.replace_table(gacha.refresh_inventory(inventory, draws_today), f"{work}/inventory")
 
     raw_sync(spark, root, d, sync_to or f"{work}/sync")
     return _derived(spark, work, as_of)
 
 
+def repair_days(spark: SparkSession, root: str, start="2026-04-01", end="2026-04-07", as_of=AS_OF,
+                work: str | None = None) -> DataFrame:
+    """Derive the activity of the days ``start..end`` anew from the raw logs and return the KPI table.
+
+    Only these days are read from the logs and replaced in the stored activity, which is built first if
+    ``work`` holds none. KPI rows from ``start`` to the end of ``end``'s month depend on them and are
+    computed from the activity of those months; the others stay as stored. The snapshot carries sums
+    forward and is rebuilt. Repairing again, or in several pieces, gives the same tables.
+    """
+    start, end, as_of = as_date(start), as_date(end), as_date(as_of)
+    work = work or fresh_dir(spark, "warehouse")
+    if store.current_version(spark, f"{work}/daily_game_metrics") is None:
+        history_backfill(spark, root, as_of, work)
+    logs = [once(read_days(spark, root, table, start, end), table) for table in ("session_log", "stage_clear_log", "gacha_history")]
+    derived = sessions.build_activity(*logs).withColumn("ingest_date", F.lit(None).cast("date"))
+    derived = derived.select(*TABLES["daily_activity"].fieldNames())
+    store.replace_range(derived, f"{work}/activity", "event_date", start, end)
+
+    act = _stored(spark, f"{work}/activity", "daily_activity")
+    pur = _purchases_stored(spark, f"{work}/purchases").select(*TABLES["purchases"].fieldNames())
+    store.replace_table(players.user_daily_snapshot(act, pur), f"{work}/user_daily_snapshot", partition_by="snapshot_date")
+    first, after = start.replace(day=1), min(as_of, (end.replace(day=1) + dt.timedelta(days=32)).replace(day=1))
+    people = store.read_current(spark, f"{work}/players", TABLES["players"])
+    # a month may be left without activity: its days then still have rows, as long as any other has
+    quiet = not act.isEmpty()
+    changed = kpi.daily_metrics(act.where(F.col("event_date") >= F.lit(first)), pur.where(F.col("purchase_date") >= F.lit(first)),
+                                people, after, max(first, as_date(kpi.DATA_START)), quiet)
+    held = store.read_current(spark, f"{work}/daily_game_metrics").select(*kpi.KPI_COLUMNS)
+    inside = F.col("metric_date").between(F.lit(start), F.lit(after - dt.timedelta(days=1)))
+    store.replace_table(held.where(~inside).unionByName(changed.where(inside)), f"{work}/daily_game_metrics", partition_by="metric_date")
+    return store.read_current(spark, f"{work}/daily_game_metrics").select(*kpi.KPI_COLUMNS)
+
+
 PUBLISHED = ["activity", "purchases", "marketing_events", "user_daily_snapshot", "daily_game_metrics"]
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from gamepulse.functions.expr import days_idle_score
 from gamepulse.operators import players as ops
 from gamepulse.plans import inputs
+from gamepulse.schemas import TABLES
+from gamepulse.session import fresh_dir
+from gamepulse.sources import store
 
 AS_OF = "2026-05-01"
 
@@ -44,10 +47,16 @@ def user_lifecycle(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return ops.user_lifecycle(inputs.activity(spark, root, as_of, ["user_id", "event_date"]))
 
 
-def update_last_login(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
-    """Players with ``last_login_date`` moved forward to their latest real activity."""
+def update_last_login(spark: SparkSession, root: str, as_of=AS_OF, work: str | None = None) -> DataFrame:
+    """Move ``last_login_date`` forward to the latest real activity and return the stored players table.
+
+    The table in ``work`` is the starting point if there is one, else that under ``root``. The result
+    becomes its next version, so the files that are read are never overwritten."""
+    path = f"{work or fresh_dir(spark, 'players')}/players"
     act = inputs.activity(spark, root, as_of, ["user_id", "event_date"])
-    return ops.update_last_login(inputs.players(spark, root), act, as_of)
+    people = store.read_current(spark, path, TABLES["players"]) or inputs.players(spark, root)
+    store.replace_table(ops.update_last_login(people, act, as_of), path)
+    return store.read_current(spark, path, TABLES["players"])
 
 
 def login_streaks(spark: SparkSession, root: str) -> DataFrame:

@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamepulse.operators import risk
 from gamepulse.operators import scores as ops
-from gamepulse.plans import inputs
+from gamepulse.plans import inputs, players
+from gamepulse.session import fresh_dir
+from gamepulse.sources import store
 from gamepulse.sources.tables import as_date, once, read_table
 
+AS_OF = "2026-05-01"
+
 
 def stored_scores(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """One row per player and run that scored them, of runs before ``as_of`` (if given)."""
@@ -18,6 +23,27 @@ def stored_scores(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return once(scores, "churn_score_log")
 
 
+def scored_snapshot(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """The player snapshot with each player's latest score before ``as_of`` on all of their rows."""
+    latest = stored_scores(spark, root, as_of).groupBy("user_id").agg(F.max_by("churn_risk_score", "score_date").alias("churn_risk_score"))
+    return risk.apply_scores(players.user_daily_snapshot(spark, root, as_of), latest)
+
+
+def publish_scored_snapshot(spark: SparkSession, root: str, as_of=AS_OF, database: str = "game_analytics",
+                            work: str | None = None) -> DataFrame:
+    """Put the stored scores on the snapshot, publish it in ``database``, and return what is published.
+
+    The new rows are complete in ``work`` before the published table is replaced whole; without any,
+    the published table stays as it is."""
+    work = work or fresh_dir(spark, "scored-snapshot")
+    store.replace_table(scored_snapshot(spark, root, as_of), f"{work}/user_daily_snapshot")
+    rows = store.read_current(spark, f"{work}/user_daily_snapshot")
+    name = f"{database}.user_daily_snapshot"
+    if not (rows.isEmpty() and spark.catalog.tableExists(name)):
+        store.publish_tables(spark, {"user_daily_snapshot": rows}, database, f"{work}/catalog")
+    return spark.table(name)
+
+
 def churn_score_drift(spark: SparkSession, root: str) -> DataFrame:
     """Week-over-week shift of the churn scores' distribution."""
     return ops.churn_score_drift(stored_scores(spark, root))

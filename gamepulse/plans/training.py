@@ -7,19 +7,22 @@ default): the feature table, the runs table, saved models, the champion record a
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.operators import explain
+from gamepulse.operators import backtest, explain
 from gamepulse.operators import features as fops
 from gamepulse.operators import models, risk
 from gamepulse.plans import features as fplans
+from gamepulse.plans import inputs
 from gamepulse.plans import players as pplans
 from gamepulse.session import work_dir
 from gamepulse.sources import store
+from gamepulse.sources.tables import as_date
 
 AS_OF = "2026-05-01"
 
@@ -42,10 +45,22 @@ def _paths(spark: SparkSession, work: str | None, *key) -> dict[str, str]:
     }
 
 
-def _dealt(train: DataFrame) -> DataFrame:
-    """A fixed number of partitions by player: boosting draws its samples per partition, so the
-    model must not depend on how many rows or files there are."""
-    return train.repartition(int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
+def _shared_snapshot(spark: SparkSession, paths: dict, work: str | None, root: str) -> str:
+    """Where the scored snapshot lives: one place for all weekly runs, so that each finds the scores
+    of those before."""
+    if work:
+        return paths["snapshot"]
+    return f"{work_dir(spark)}/scored-{hashlib.sha1(root.encode()).hexdigest()[:12]}/user_daily_snapshot"
+
+
+#: Training rows in a partition, and the fewest partitions.
+PART_ROWS, LEAST_PARTS = 200_000, 8
+
+
+def _dealt(train: DataFrame, rows: int) -> DataFrame:
+    """Partitions by player, as many as the number of rows asks for: boosting draws its samples per
+    partition, so the model must not depend on files or on settings of the cluster."""
+    return train.repartition(max(LEAST_PARTS, -(-rows // PART_ROWS)), "user_id")
 
 
 def _record_champion(spark: SparkSession, path: str, experiment: str, model_path: str, metric: str, value) -> None:
@@ -80,7 +95,7 @@ def train_churn(spark: SparkSession, feats: DataFrame, paths: dict, n_trees: int
     split = fops.stratified_split(weighted, "is_churned", "user_id", 0.2, seed).cache()
     train = split.where(F.col("split") == "train")
     train_rows = train.count()
-    train = _dealt(train).cache()
+    train = _dealt(train, train_rows).cache()
     test = split.where(F.col("split") == "test")
     results = []
     for i, params in enumerate(models.churn_candidates(n_trees, seed), start=1):
@@ -124,13 +139,60 @@ def churn_train_and_score(spark: SparkSession, root: str, as_of=AS_OF, n_trees:
         return spark.createDataFrame([], "user_id string, churn_risk_score double")
     store.replace_table(scores, paths["scores"])
     scores = store.read_current(spark, paths["scores"])
-    write_back(spark, pplans.user_daily_snapshot(spark, root, as_of), scores, paths["snapshot"])
+    _write_back_and_publish(spark, root, as_of, scores, _shared_snapshot(spark, paths, work, root), database)
+    return scores
+
+
+def _write_back_and_publish(spark: SparkSession, root: str, as_of, scores: DataFrame, path: str, database: str | None) -> None:
+    write_back(spark, pplans.user_daily_snapshot(spark, root, as_of), scores, path)
     if database is not None:
-        snapshot = store.read_current(spark, paths["snapshot"])
-        store.publish_tables(spark, {"user_daily_snapshot": snapshot}, database, f"{paths['base']}/catalog")
+        store.publish_tables(spark, {"user_daily_snapshot": store.read_current(spark, path)}, database, f"{path}-catalog")
+
+
+def rescore_players(spark: SparkSession, root: str, as_of=AS_OF, trained_as_of="2026-04-24", n_trees: int = 300, seed: int = 42,
+                    work: str | None = None, database: str | None = None) -> DataFrame:
+    """Score the players of ``as_of`` with the champion saved by the training run of ``trained_as_of``.
+
+    Nothing is trained: new scores come between the weekly trainings. They are written back onto the
+    snapshot, where players without complete features keep their last score, and published with
+    ``database``. While no model is saved, there are no rows and stored scores stay."""
+    paths = _paths(spark, work, root, trained_as_of, n_trees, seed)
+    scores = score_churn(spark, fplans.churn_features(spark, root, as_of), paths["champions"], paths["runs"])
+    if scores is None:
+        return spark.createDataFrame([], "user_id string, churn_risk_score double")
+    store.replace_table(scores, f"{paths['base']}/rescored")
+    scores = store.read_current(spark, f"{paths['base']}/rescored")
+    _write_back_and_publish(spark, root, as_of, scores, _shared_snapshot(spark, paths, work, root), database)
     return scores
 
 
+def churn_backtest(spark: SparkSession, root: str, as_of=AS_OF, inactive_days: int = 14, periods: int = 4, n_trees: int = 40,
+                   seed: int = 42, work: str | None = None) -> DataFrame:
+    """Forecast which players active before a past day stayed away after it, beside what they did.
+
+    That day lies ``inactive_days`` before ``as_of``. The model learns from ``periods`` still earlier days,
+    whose outcomes were all known by then, so nothing dated later takes part in the forecast."""
+    paths = _paths(spark, work, root, as_of, inactive_days, periods, n_trees, seed)
+    act = inputs.activity(spark, root, as_of, ["user_id", "event_date", "playtime_minutes", "gacha_try_count", "session_count"])
+    paid = inputs.payments(spark, root, as_of, ["user_id", "purchase_date", "purchase_amount"])
+    day = as_date(as_of) - dt.timedelta(days=inactive_days)
+    days = [day - dt.timedelta(days=inactive_days * i) for i in range(periods + 1)]
+    store.replace_table(backtest.examples(act, paid, days, inactive_days), f"{paths['base']}/backtest_examples")
+    rows = store.read_current(spark, f"{paths['base']}/backtest_examples")
+    train, now = rows.where(F.col("cutoff") < F.lit(day)), rows.where(F.col("cutoff") == F.lit(day))
+    seen, churned = train.agg(F.count("*"), F.coalesce(F.sum("is_churned"), F.lit(0))).first()
+    if not 0 < churned < seen:  # one outcome only: there is nothing to tell players apart by
+        return now.select("user_id", F.lit(churned / seen if seen else 0.5).alias("churn_probability"), "is_churned")
+    params = dict(maxIter=n_trees, maxDepth=4, stepSize=0.1, seed=seed)
+    model = models.fit_classifier(_dealt(train, seen).cache(), backtest.FEATURES, "is_churned", params)
+    store.replace_table(models.positive_probability(model, now, "churn_probability"), f"{paths['base']}/backtest")
+    out = store.read_current(spark, f"{paths['base']}/backtest").select("user_id", "churn_probability", "is_churned")
+    metrics = models.roc_auc(out, "churn_probability", "is_churned").first().asDict()
+    models.log_run(spark, paths["runs"], "churn_backtest", 1, params | {"periods": periods, "inactive_days": inactive_days},
+                   metrics, seen, model, paths["models"])
+    return out
+
+
 def write_back(spark: SparkSession, snapshot: DataFrame, scores: DataFrame, path: str) -> None:
     """Store ``snapshot`` with the new scores; a player without one keeps that of the stored version."""
     earlier = store.read_current(spark, path)
@@ -152,7 +214,7 @@ def ltv_train_and_select(spark: SparkSession, root: str, as_of=AS_OF, n_trees: i
     split = fops.random_split(rows, "user_id", 0.2, seed).cache()
     train = split.where(F.col("split") == "train")
     train_rows = train.count()
-    train = _dealt(train).cache()
+    train = _dealt(train, train_rows).cache()
     test = split.where(F.col("split") == "test")
     results = []
     for i, params in enumerate(models.ltv_candidates(n_trees, seed), start=1):

@@ -72,6 +72,16 @@ def overwrite_days(df: DataFrame, path: str, day_col: str) -> None:
     )
 
 
+def replace_range(df: DataFrame, path: str, day_col: str, start, end) -> None:
+    """Make ``df`` the rows of all days ``start..end``; stored days that it has no rows for become empty."""
+    spark = df.sparkSession
+    overwrite_days(df, path, day_col)
+    held = {str(day) for (day,) in df.select(day_col).distinct().collect()}  # at most the days of the range
+    for day in existing_days(spark, path, day_col):
+        if str(start) <= day <= str(end) and day not in held:
+            df.where(F.lit(False)).drop(day_col).write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
+
+
 def versions(spark: SparkSession, path: str) -> list[str]:
     """Complete versions of a versioned table, oldest first."""
     base = f"{path}/{VERSIONS}"

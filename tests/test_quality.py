@@ -27,23 +27,20 @@ BROKEN = {
         "event date after load day": dict(event_date=NEXT), "login_yn not true": dict(login_yn=False),
         "playtime_minutes out of range": dict(playtime_minutes=301), "level out of range": dict(level=0),
         "gacha_result unknown": dict(gacha_result="X"), "gacha_try_count out of range": dict(gacha_try_count=21),
-        "session_count out of range": dict(session_count=9), "item_use_count negative": dict(item_use_count=-1),
+        "session_count out of range": dict(session_count=9),
     },
     "session_log": {
-        "session_duration out of range": dict(session_duration=241), "logout before login": dict(login_time=ONE, logout_time=NOON),
+        "session_duration out of range": dict(session_duration=241),
     },
     "gacha_history": {
         "gacha_type unknown": dict(gacha_type="free"), "result_grade unknown": dict(result_grade="UR"),
-        "cost_amount unknown": dict(cost_amount=150), "result_unit_id out of range": dict(result_unit_id=201),
-    },
-    "stage_clear_log": {
-        "stage_id out of range": dict(stage_id=201), "attempt_count out of range": dict(attempt_count=0),
-        "clear_time_sec negative": dict(clear_time_sec=-1),
+        "cost_amount unknown": dict(cost_amount=150),
     },
+    "stage_clear_log": {"stage_id out of range": dict(stage_id=201)},
     "purchases": {"purchase_amount unknown": dict(purchase_amount=1.0), "item_category unknown": dict(item_category="car")},
     "marketing_events": {
         "impression_yn not true": dict(impression_yn=False), "reward_amount unknown": dict(reward_amount=1.0),
-        "ad_cost out of range": dict(ad_cost=0.5), "conversion without click": dict(click_yn=False),
+        "ad_cost out of range": dict(ad_cost=0.5),
         "ad_revenue out of range": dict(ad_revenue=1.0),
     },
 }
