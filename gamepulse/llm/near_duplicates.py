@@ -19,7 +19,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamepulse.llm import texts
@@ -30,8 +30,6 @@ PERCENT = 80
 BANDS = 40
 #: Minima in a band and in the longer bands that begin with it.
 DEPTHS = (6, 9, 12, 16)
-#: Bits of a shingle by which it is counted to tell rare ones from common ones.
-COUNTED_BITS = 16
 _WORD = texts.byte_class(set(range(256)) - set(b" \t\n\v\f\r"))
 
 
@@ -156,42 +154,16 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
     """Per set the shingles of which a set alike enough has at least one, with their ``place`` by rarity.
 
     Of two such sets, the smaller (or either, if equal) has one among those marked ``early``. This
-    holds for any common order of the shingles; counts by ``COUNTED_BITS`` bits put common ones last.
+    holds for any common order of the shingles. Those found in one component only come first in it and
+    are left out, as they link nothing; the others follow by the exact number of sets that have them.
     """
-    def flat(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                hashes = batch["shingles"].flatten().to_numpy()
-                sizes = batch["shingles"].value_lengths().to_numpy()
-                yield batch, hashes, sizes, (hashes.view(np.uint64) >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNTED_BITS, np.int64)
-        for *_, cells in flat(batches):
-            counts += np.bincount(cells, minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["cell", "n"])
-
-    cells = sets.select("shingles").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << COUNTED_BITS, np.int64)
-    counts[cells["cell"]] = cells["n"]
-    shared = sets.sparkSession.sparkContext.broadcast(counts)
-
-    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, hashes, sizes, cells in flat(batches):
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            hashes = hashes[np.lexsort((hashes, shared.value[cells], row))]
-            place = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
-            n = sizes.astype(np.int64)[row]
-            keep = place <= n - -(-percent * n // 100)
-            early = place <= n - -(-2 * percent * n // (100 + percent))
-            columns = [hashes, batch["id"].to_numpy()[row], batch["component_id"].to_numpy()[row], n, place, early]
-            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in columns], names)
-
-    names = ["shingle", "id", "component_id", "n", "place", "early"]
-    return sets.select("id", "component_id", "shingles").mapInArrow(
-        pick, "shingle long, id long, component_id long, n long, place long, early boolean")
+    rows = sets.select("id", "component_id", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("shingle"))
+    spread = rows.groupBy("shingle").agg(F.count("*").alias("held"), F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+    rows = rows.join(spread.where("low < high").select("shingle", "held"), "shingle")
+    of_set = Window.partitionBy("id")
+    place = F.col("n") - F.count("*").over(of_set) + F.row_number().over(of_set.orderBy("held", "shingle")) - 1
+    rows = rows.withColumn("place", place).where(f"place <= n - ceil({percent} * n / 100)")
+    return rows.select("shingle", "id", "component_id", "n", "place", F.expr(f"place <= n - ceil({2 * percent} * n / {100 + percent})").alias("early"))
 
 
 def _across(sets: DataFrame, percent: int) -> DataFrame:
