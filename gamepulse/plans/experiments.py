@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gamepulse.operators import attribution
+from gamepulse.operators import attribution, regression
 from gamepulse.operators import experiments as ops
 from gamepulse.plans import inputs
 from gamepulse.session import materialize
+from gamepulse.sources.tables import as_date
 
 AS_OF = "2026-05-01"
 IMPRESSION_COLUMNS = ["user_id", "campaign_date", "click_yn", "conversion_yn", "reward_amount", "ad_revenue"]
@@ -53,6 +57,20 @@ def treatment_effect(spark: SparkSession, root: str, as_of=AS_OF, n: int = 90) -
     return ops.treatment_effect(ops.treatment_frame(impressions_in_window(spark, root, as_of, n)))
 
 
+def adjusted_treatment_effect(spark: SparkSession, root: str, as_of=AS_OF, n: int = 90, prior: int = 28) -> DataFrame:
+    """Effect of arm B on conversion, adjusted for players' activity and spend in the ``prior`` days
+    before the window, with an error that allows for repeated impressions per player."""
+    start = as_date(as_of) - dt.timedelta(days=n)
+    first = start - dt.timedelta(days=prior)
+    act = inputs.activity(spark, root, start, ["user_id", "event_date", "playtime_minutes"]).where(F.col("event_date") >= F.lit(first))
+    paid = inputs.payments(spark, root, start, ["user_id", "purchase_date", "purchase_amount"]).where(F.col("purchase_date") >= F.lit(first))
+    nothing = F.lit(0.0)
+    before = act.select("user_id", F.lit(1.0).alias("active_days"), F.coalesce("playtime_minutes", F.lit(0)).cast("double").alias("playtime"), nothing.alias("spend"))
+    before = before.unionByName(paid.select("user_id", nothing.alias("active_days"), nothing.alias("playtime"), F.col("purchase_amount").alias("spend")))
+    before = before.groupBy("user_id").agg(*[F.sum(c).alias(c) for c in ("active_days", "playtime", "spend")])
+    return regression.adjusted_effect(ops.treatment_frame(impressions_in_window(spark, root, as_of, n)), before)
+
+
 def campaign_attribution(spark: SparkSession, root: str, window: int = 7) -> DataFrame:
     """Real purchases, payers and revenue credited to each arm's clicks of the last ``window`` days."""
     clicks = inputs.impressions(spark, root, None, ["user_id", "campaign_date", "click_yn", "reward_amount"])

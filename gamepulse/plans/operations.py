@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.operators import gacha, kpi, players, quality, sessions
+from gamepulse.plans import reach
 from gamepulse.schemas import DAILY_TABLES, DIMENSION_TABLES, EVENT_DAY, TABLES
 from gamepulse.session import fresh_dir, work_dir
 from gamepulse.sources import store
@@ -163,6 +164,11 @@ def daily_refresh(spark: SparkSession, root: str, day="2026-04-30", work: str |
     inventory = store.read_current(spark, f"{work}/inventory")
     store.replace_table(gacha.refresh_inventory(inventory, draws_today), f"{work}/inventory")
 
+    if reach.has_bitmaps(spark, work):
+        stored = _stored(spark, f"{work}/activity", "daily_activity")
+        for (day,) in act_today.select("event_date").distinct().collect():  # the day and those of its late rows
+            reach.update_days(stored, work, day, day)
+
     raw_sync(spark, root, d, sync_to or f"{work}/sync")
     return _derived(spark, work, as_of)
 
@@ -186,6 +192,8 @@ def repair_days(spark: SparkSession, root: str, start="2026-04-01", end="2026-04
     store.replace_range(derived, f"{work}/activity", "event_date", start, end)
 
     act = _stored(spark, f"{work}/activity", "daily_activity")
+    if reach.has_bitmaps(spark, work):
+        reach.update_days(act, work, start, end)
     pur = _purchases_stored(spark, f"{work}/purchases").select(*TABLES["purchases"].fieldNames())
     store.replace_table(players.user_daily_snapshot(act, pur), f"{work}/user_daily_snapshot", partition_by="snapshot_date")
     first, after = start.replace(day=1), min(as_of, (end.replace(day=1) + dt.timedelta(days=32)).replace(day=1))
