@@ -94,7 +94,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     """
     spark = pages.sparkSession
     host, path = host_and_path(F.col(url_col))
-    urls = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"),
+    # ids travel as text: next to rules, which have none, pandas would turn large numbers into doubles
+    urls = pages.select(F.col(id_col).cast("string").alias("id"), host.alias("host"), path.alias("path"),
                         F.xxhash64(F.col(id_col), F.col(url_col)).alias("_spread"))
     urls = urls.withColumn("_key", _key(F.col("host")))
     rules = rules.where("host <> '' and path is not null and verdict is not null")
@@ -114,14 +115,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
 
     columns = ["range_id", F.col("_key").alias("key"), "id", "host", "path", "verdict"]
     both = urls.withColumns({"range_id": url_range("_key", "_spread"), "verdict": F.lit(None).cast("string")})
-    opened = rules.withColumns({"range_id": F.explode(rule_ranges("_key")), "id": F.lit(None).cast(urls.schema["id"].dataType)})
+    opened = rules.withColumns({"range_id": F.explode(rule_ranges("_key")), "id": F.lit(None).cast("string")})
     dealt = both.select(*columns).unionByName(opened.select(*columns)).repartitionById(len(bounds) + 1, F.col("range_id"))
     # at equal keys, rules (with a verdict) come first
     ordered = dealt.sortWithinPartitions("range_id", "key", F.col("verdict").isNull(), "path")
-    kind = urls.schema["id"].dataType.simpleString()
     out = ordered.mapInPandas(lambda frames: _sweep(frames, default),
-                              f"id {kind}, host string, path string, rule string, verdict string")
-    return out.withColumnRenamed("id", id_col)
+                              "id string, host string, path string, rule string, verdict string")
+    return out.withColumn("id", F.col("id").cast(pages.schema[id_col].dataType)).withColumnRenamed("id", id_col)
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
