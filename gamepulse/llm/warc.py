@@ -71,7 +71,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                 .agg(F.max("id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
     repeated = small_side(stored(repeated, "repeated-payloads"))
     matched = sized.join(repeated, "digest", "left")
-    matched = matched.withColumn("refers_to", F.expr("nullif(refers_to, id)"))
+    matched = matched.withColumn("refers_to", F.expr("cast(nullif(refers_to, id) as string)"))  # pandas would round large numbers next to nulls
     matched = matched.withColumn("payload", F.expr("if(refers_to is null, payload, null)"))
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -120,7 +120,7 @@ def fetch(index: DataFrame, folder: str, ids: DataFrame) -> DataFrame:
 
 
 def _rows(found: Iterable[tuple]) -> pd.DataFrame:
-    out = pd.DataFrame(found, columns=[field.split()[0] for field in RECORDS.split(", ")])
+    out = pd.DataFrame(found, columns=[field.split()[0] for field in RECORDS.split(", ")], dtype=object)
     return out.astype({"refers_to": "Int64"})
 
 
