@@ -50,7 +50,9 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ends = np.flatnonzero(letter)
     hashes, found = np.zeros(len(ends), np.uint64), []
     for order in range(ORDERS):
-        hashes = (hashes + codes[np.maximum(ends - order, 0)] + np.uint64(order + 1)) * np.uint64(0x9E3779B97F4A7C15)
+        at = np.maximum(ends - order, 0)
+        own = np.where(row[at] == row[ends], codes[at], np.uint64(0))  # before a text there are only spaces
+        hashes = (hashes + own + np.uint64(order + 1)) * np.uint64(0x9E3779B97F4A7C15)
         found.append((hashes >> np.uint64(48)).astype(np.int64) % BUCKETS)
     return np.stack(found) if len(ends) else np.zeros((ORDERS, 0), np.int64), row[ends]
 
