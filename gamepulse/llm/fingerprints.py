@@ -1,7 +1,7 @@
 """Document fingerprints: a homomorphic hash of the multiset of paragraphs.
 
-Every paragraph is hashed to a wide vector of 16-bit numbers, and a document's fingerprint is the
-sum of these modulo 2**16. So the order of paragraphs doesn't matter, and paragraphs are inserted
+Every paragraph is hashed to a wide vector of 32-bit numbers, and a document's fingerprint is the
+sum of these modulo 2**32. So the order of paragraphs doesn't matter, and paragraphs are inserted
 or deleted by adding or subtracting their fingerprint. The first ``EXACT`` lanes are uniformly
 random and tell documents apart. The others count a paragraph's word triples with random signs,
 which makes the angle between two fingerprints an estimate of how much the documents share.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from gamepulse.llm import texts
 from gamepulse.llm.corpus import range_bounds, range_number, read, shuffle_partitions
 
-EXACT = 16
+EXACT = 8
 LANES = 128
 TRIPLE = 3
 _IN_LINE = texts.byte_class(set(range(256)) - {10})
@@ -28,13 +28,13 @@ _IN_WORD = texts.byte_class(set(range(256)) - set(b" \t\n\v\f\r"))
 
 
 def vectors(column: pa.Array) -> np.ndarray:
-    """A row of ``EXACT + LANES`` 16-bit numbers per text; null counts as empty."""
+    """A row of ``EXACT + LANES`` 32-bit numbers per text; null counts as empty."""
     data, offsets = texts.flat(column)
     starts, ends, firsts = texts.find_words(data, offsets, _IN_LINE)
     lines = texts.hash_words(data, starts, ends, False)
-    steps = np.arange(1, EXACT // 4 + 1, dtype=np.uint64) << np.uint64(56)
-    exact = texts.mix(lines[:, None] ^ steps).view(np.uint16).reshape(-1, EXACT)
-    sums = np.concatenate([np.zeros((1, EXACT), np.uint16), np.cumsum(exact, 0, dtype=np.uint16)])
+    steps = np.arange(1, EXACT // 2 + 1, dtype=np.uint64) << np.uint64(56)
+    exact = texts.mix(lines[:, None] ^ steps).view(np.uint32).reshape(-1, EXACT)
+    sums = np.concatenate([np.zeros((1, EXACT), np.uint32), np.cumsum(exact, 0, dtype=np.uint32)])
     # words are found inside lines: a line takes the part of a row here
     edges = np.append(starts, len(data))
     begin, end, per_line = texts.find_words(data, edges, _IN_WORD) if len(starts) else (starts, ends, np.zeros(1, int))
@@ -42,23 +42,23 @@ def vectors(column: pa.Array) -> np.ndarray:
     row = np.repeat(np.arange(len(column)), np.diff(first[firsts]))
     cell = row * LANES + (triples % np.uint64(LANES)).astype(np.int64)
     signs = 1.0 - 2.0 * ((triples >> np.uint64(40)) & np.uint64(1))
-    counts = np.bincount(cell, signs, len(column) * LANES).astype(np.int64).astype(np.uint16)
+    counts = np.bincount(cell, signs, len(column) * LANES).astype(np.int64).astype(np.uint32)
     return np.hstack([sums[firsts[1:]] - sums[firsts[:-1]], counts.reshape(-1, LANES)])
 
 
 def written(rows: np.ndarray) -> list[str]:
-    return [row.tobytes().hex() for row in rows.astype("<u2")]
+    return [row.tobytes().hex() for row in rows.astype("<u4")]
 
 
 def combine(first: str, second: str, sign: int = 1) -> str:
     """The fingerprint after inserting (or, with ``sign`` -1, deleting) the paragraphs of another."""
-    a, b = (np.frombuffer(bytes.fromhex(x), "<u2") for x in (first, second))
+    a, b = (np.frombuffer(bytes.fromhex(x), "<u4") for x in (first, second))
     return (a + b if sign > 0 else a - b).tobytes().hex()
 
 
 def likeness(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """From 0 (nothing shared) to 1 (equal) per pair of rows."""
-    a, b = (x[:, EXACT:].astype(np.uint16).view(np.int16).astype(float) for x in (first, second))
+    a, b = (x[:, EXACT:].astype(np.uint32).view(np.int32).astype(float) for x in (first, second))
     size = np.sqrt((a * a).sum(1) * (b * b).sum(1))
     cosine = np.divide((a * b).sum(1), size, out=np.zeros(len(a)), where=size > 0)
     return np.where((first == second).all(1), 1.0, np.clip(cosine, 0.0, 1.0))
