@@ -29,18 +29,20 @@ def interleave(docs: DataFrame, shards: int = SHARDS, seed: int = 42, id_col: st
     needed ones first. An empty table gives no rows.
     """
     docs = docs.drop("shard", "slot")
-    sizes = stored(docs.groupBy(F.col(source_col).alias("_of")).agg(F.count("*").alias("_size")), "source-sizes")
+    # a row travels as one value, so its columns may have any names
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("_id"), F.col(source_col).alias("_source"))
+    sizes = stored(rows.groupBy(F.col("_source").alias("_of")).agg(F.count("*").alias("_size")), "source-sizes")
     total = sizes.agg(F.sum("_size")).first()[0] or 0
-    mixed = docs.withColumn("_draw", seeded_hash(seed, id_col))
-    ranked = exact_rank(mixed, [source_col], hash_bucket("_draw", RANGE_BITS), ["_draw", id_col], "_rank")
-    spread = ranked.join(small_side(sizes), F.col(source_col).eqNullSafe(F.col("_of")))
+    mixed = rows.withColumn("_draw", seeded_hash(seed, "_id"))
+    ranked = exact_rank(mixed, ["_source"], hash_bucket("_draw", RANGE_BITS), ["_draw", "_id"], "_rank")
+    spread = ranked.join(small_side(sizes), F.col("_source").eqNullSafe(F.col("_of")))
     spread = spread.withColumn("_share", (F.col("_rank") - 0.5) / F.col("_size"))
-    placed = exact_rank(spread, [], F.floor(F.col("_share") * (1 << RANGE_BITS)), ["_share", "_draw", id_col], "_place")
+    placed = exact_rank(spread, [], F.floor(F.col("_share") * (1 << RANGE_BITS)), ["_share", "_draw", "_id"], "_place")
     place = F.col("_place") - 1
     shard = F.expr(f"((_place - 1) * {shards}) div {max(total, 1)}")
     begin = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
     cut = placed.withColumn("shard", shard.cast("int")).withColumn("slot", (place - begin).cast("long"))
-    return cut.select(*docs.columns, "shard", "slot")
+    return cut.select("_row.*", "shard", "slot")
 
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
