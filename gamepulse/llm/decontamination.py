@@ -2,8 +2,8 @@
 
 Words are hashed in runs of ``RUN``. Of every window of neighbouring runs only the least hash is
 kept as a fingerprint, on both sides alike. A passage of ``WINDOW`` words that a document shares
-with an item holds a whole window of runs, so the two share at least one fingerprint. Each shared
-fingerprint is then extended, word by word, to the item's windows that really occur.
+with an item holds a whole window of runs, so the two share at least one fingerprint. Around each shared fingerprint, the document's windows are then
+looked up among the distinct windows of all items.
 """
 
 from __future__ import annotations
@@ -48,75 +48,92 @@ def winnow(words: np.ndarray, firsts: np.ndarray, run: int, window: int) -> tupl
     return hashes[where], at[where]
 
 
+def _hashes(words: np.ndarray, begin: np.ndarray, length: int) -> np.ndarray:
+    total = np.zeros(len(begin), np.uint64)
+    for j in range(length):
+        total = texts.mix(total + words[begin + j])
+    return total
+
+
+class Windows:
+    """The distinct windows of one length among some items, each with all items that have it."""
+
+    def __init__(self, words: np.ndarray, begin: np.ndarray, item: np.ndarray, length: int):
+        hashes = _hashes(words, begin, length)
+        order = np.lexsort((item, hashes))
+        hashes, begin, item = hashes[order], begin[order], item[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (item[1:] != item[:-1])
+        hashes, begin, self.items = hashes[new], begin[new], item[new]
+        self.hashes, self.edges = np.unique(hashes, return_index=True)
+        self.words, self.begin, self.length = words, begin[self.edges], length
+        self.edges = np.append(self.edges, len(self.items))
+
+    def find(self, words: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the places ``begin`` start a window, and the windows' numbers."""
+        hashes = _hashes(words, begin, self.length)
+        number = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        same = self.hashes[number] == hashes
+        begin, number = begin[same], number[same]
+        same = np.ones(len(begin), bool)
+        for j in range(self.length):
+            same &= words[begin + j] == self.words[self.begin[number] + j]
+        return begin[same], number[same]
+
+
 class Benchmark:
-    """The words of some benchmark items, with their fingerprints in order."""
+    """The fingerprints and windows of some benchmark items.
+
+    A window that many items share, such as one of a common prompt, is held and found once.
+    """
 
     def __init__(self, items: pa.Table, window: int, run: int):
         column = items["text"].combine_chunks()
         column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
         self.ids, self.window, self.run = items["item_id"].to_pylist(), window, run
-        self.words, self.firsts = _words(column)
-        prints, places = winnow(self.words, self.firsts, run, window)
-        order = np.argsort(prints, kind="stable")
-        self.prints, self.places = prints[order], places[order]
-        self.short = {}  # items of fewer words, by their number: hashes in order, and places
-        for m in range(1, window):
-            rows = np.flatnonzero(np.diff(self.firsts) == m)
-            if len(rows):
-                hashes, at = texts.hash_runs(self.words, self.firsts, m)
-                keep = np.isin(at, self.firsts[rows])
-                order = np.argsort(hashes[keep], kind="stable")
-                self.short[m] = hashes[keep][order], at[keep][order]
-
-    def _pairs(self, hashes, at, known, places):
-        """Places in the documents and in the items whose hashes are equal."""
-        low, high = np.searchsorted(known, hashes, "left"), np.searchsorted(known, hashes, "right")
-        counts = high - low
-        steps = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        return np.repeat(at, counts), places[np.repeat(low, counts) + steps]
-
-    def occurrences(self, words: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """Windows found: their places in the documents, in the items, and their length."""
-        prints, at = winnow(words, firsts, self.run, self.window)
-        here, there = self._pairs(prints, at, self.prints, self.places)
-        for back in range(self.window - self.run + 1):
-            yield self._confirm(words, firsts, here - back, there - back, here, there, self.window)
-        for m, (known, places) in self.short.items():
-            hashes, at = texts.hash_runs(words, firsts, m)
-            here, there = self._pairs(hashes, at, known, places)
-            yield self._confirm(words, firsts, here, there, here, there, m)
-
-    def _confirm(self, words, firsts, begin, other, here, there, length):
-        """Of windows that begin at the given places, those inside the row of ``here`` and ``there`` with equal words."""
-        def inside(start, place, first):
-            row = np.searchsorted(first, place, "right") - 1
-            return (start >= first[row]) & (start + length <= first[row + 1])
-
-        keep = inside(begin, here, firsts) & inside(other, there, self.firsts)
-        begin, other = begin[keep], other[keep]
-        same = np.ones(len(begin), bool)
-        for j in range(length):
-            same &= words[begin + j] == self.words[other + j]
-        return begin[same], other[same], length
+        words, firsts = _words(column)
+        self.prints = np.unique(winnow(words, firsts, run, window)[0])
+        sizes, self.windows = np.diff(firsts), []
+        for length in range(1, window + 1):
+            _, begin = texts.hash_runs(words, firsts, length)
+            item = np.searchsorted(firsts, begin, "right") - 1
+            keep = sizes[item] >= length if length == window else sizes[item] == length
+            if keep.any():
+                self.windows.append(Windows(words, begin[keep], item[keep], length))
+
+    def occurrences(self, words: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, Windows]]:
+        """Where windows begin in the documents, their numbers, and the windows of that length."""
+        for windows in self.windows:
+            if windows.length < self.window:
+                _, begin = texts.hash_runs(words, firsts, windows.length)
+            else:  # only around shared fingerprints
+                prints, at = winnow(words, firsts, self.run, self.window)
+                at = at[np.isin(prints, self.prints)]
+                row = np.searchsorted(firsts, at, "right") - 1
+                begin = at[:, None] - np.arange(self.window - self.run + 1)
+                begin = np.unique(begin[(begin >= firsts[row][:, None]) & (begin + self.window <= firsts[row + 1][:, None])])
+            yield *windows.find(words, begin), windows
 
 
 def _search(batch: pa.RecordBatch, benchmark: Benchmark) -> tuple[list[int], list[list[int]], list[list]]:
     """Per document: its number of words, the words inside a window, and the items with a window."""
     words, firsts = _words(batch["text"])
     hit = np.zeros(len(words) + 1, np.int64)
-    items: dict[int, set] = {}
-    for begin, other, length in benchmark.occurrences(words, firsts):
+    items: list[dict] = [{} for _ in range(batch.num_rows)]
+    for begin, number, windows in benchmark.occurrences(words, firsts):
         np.add.at(hit, begin, 1)
-        np.add.at(hit, begin + length, -1)
+        np.add.at(hit, begin + windows.length, -1)
         docs = np.searchsorted(firsts, begin, "right") - 1
-        which = np.searchsorted(benchmark.firsts, other, "right") - 1
-        for doc, item in set(zip(docs.tolist(), which.tolist())):
-            items.setdefault(doc, set()).add(benchmark.ids[item])
+        pairs = np.unique(docs * len(windows.hashes) + number)
+        docs, number = np.divmod(pairs, max(1, len(windows.hashes)))
+        for doc, found in zip(docs.tolist(), number.tolist()):
+            held = windows.items[windows.edges[found] : windows.edges[found + 1]]
+            items[doc].update(dict.fromkeys(held.tolist()))
     covered = np.flatnonzero(np.cumsum(hit[:-1]) > 0)
     edges = np.searchsorted(covered, firsts)
     places = [(covered[edges[d] : edges[d + 1]] - firsts[d]).tolist() if edges[d] < edges[d + 1] else []
               for d in range(batch.num_rows)]
-    return np.diff(firsts).tolist(), places, [list(items.get(d, ())) for d in range(batch.num_rows)]
+    return np.diff(firsts).tolist(), places, [list({benchmark.ids[i] for i in found}) for found in items]
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, run: int = RUN,
