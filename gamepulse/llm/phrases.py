@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamepulse.llm import texts
-from gamepulse.llm.corpus import read, stored
+from gamepulse.llm.corpus import read, release_shuffles, stored
 
 MAX_WORDS = 3
 MIN_COUNT = 10
@@ -139,6 +139,7 @@ def phrase_counts(docs: DataFrame, max_words: int, min_count: int) -> DataFrame:
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(_NO_LANGUAGE)).alias("lang"), F.col("text").cast("string"))
     docs = docs.withColumn("language", F.xxhash64("lang"))
     shared = docs.sparkSession.sparkContext.broadcast(_frequent_cells(docs, min_count))
+    release_shuffles(docs.sparkSession)
 
     def frequent(keys: np.ndarray) -> np.ndarray:
         cells = _cells(keys)
