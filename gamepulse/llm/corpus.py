@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,16 +27,6 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files of plans that are no longer in use.
-
-    It otherwise does so only when the driver next collects garbage, and until then the files of a
-    finished pass take up disk beside those of the next one.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def small_side(df: DataFrame) -> DataFrame:
     """Mark a stored table of keys for a broadcast join if its counted rows allow that.
 
