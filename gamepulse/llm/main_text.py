@@ -1,14 +1,21 @@
 """The main text of web pages by composite text density.
 
 For every element of a page the characters per tag are computed and lowered by the share of links.
-The element whose children have the largest sum of densities holds the article. If it lies in an
-``article`` or ``main`` element, that element is the text. Otherwise the least density on the path
-from there up to the body is the threshold at which neighbouring blocks belong to it.
+The element whose blocks have the largest sum of densities is the core of the article. The least density on the
+path from there up to the body is the threshold at which the blocks beside that path belong to the article too.
+An ``article`` or ``main`` element around the core bounds the search; inside it only lists of links are left out.
+
+Density cannot tell an advert or a reader's comment from a short paragraph, so boxes named as such are left out
+before. A name counts on boxes only, never on paragraphs, headings and the like, and not if nothing else has text.
+
+A page without text, null or empty html gives an empty text. Time grows with a page's length, however deep its
+elements are nested.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from math import e, log
@@ -30,11 +37,17 @@ ASIDE = frozenset("head title nav footer aside script style noscript template if
 #: Elements that can stand in a head; any other ends it, as its end tag may be left out.
 IN_HEAD = frozenset("base basefont bgsound link meta title style script noscript noframes template".split())
 ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog menu".split())
-#: First or last words of class names and ids of boxes around the article.
+#: Elements whose class names and ids can name a box around the article.
+NAMED = frozenset("div section ul ol dl table header details figure".split())
+#: Last words of such names.
 BOXES = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie "
                   "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice popup promo related "
                   "share sharing sidebar social sponsor sponsored subscribe widget".split())
+#: Words that may follow them.
+_PARTS = frozenset("area bar block body box buttons container content form inner items label links list main outer panel "
+                   "section signup slot text top unit wrap wrapper".split())
 _NOT_A_BOX = frozenset("has no with".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WHOLE = frozenset("html body main article".split())
 
 
@@ -48,32 +61,40 @@ class Element:
         self.article = tag in ("article", "main", "h1")
 
 
+def _names_a_box(name: str) -> bool:
+    """Whether a class name or id speaks of an advert, a menu or the like: ``post-comments``, ``ad-box``, not ``share-price``."""
+    words = re.split("[-_]+", name)
+    while len(words) > 1 and (words[-1] in _PARTS or words[-1].isdigit()):
+        words.pop()
+    return words[-1] in BOXES and words[0] not in _NOT_A_BOX
+
+
 class PageParser(HTMLParser):
     """Collects a page's elements, and its text outside menus, adverts and the like."""
 
-    def __init__(self):
+    def __init__(self, by_name: bool = True):
         super().__init__(convert_charrefs=True)
+        self.by_name = by_name
         self.text: list[str] = []
+        self.count = Counter()  # open elements per tag
         self.open = [Element("", None, False, 0)]
         self.elements = [self.open[0]]
 
     def _beside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in _WHOLE:
             return False
-        if tag in ASIDE or tag == "header" and not any(x.tag in ("article", "main") for x in self.open):
+        if tag in ASIDE or tag == "header" and not self.count["article"] + self.count["main"]:
             return True
         for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in ROLES:
                 return True
-            if name in ("class", "id") and value:
-                for box in value.lower().split():
-                    words = re.split("[-_]+", box)
-                    if words[0] not in _NOT_A_BOX and (words[0] in BOXES or words[-1] in BOXES):
-                        return True
+            if name in ("class", "id") and value and self.by_name and tag in NAMED:
+                if any(map(_names_a_box, value.lower().split())):
+                    return True
         return False
 
     def _end_head(self) -> None:
-        if any(x.tag == "head" for x in self.open):
+        if self.count["head"]:
             self.handle_endtag("head")
 
     def handle_starttag(self, tag, attrs):
@@ -82,7 +103,7 @@ class PageParser(HTMLParser):
         block = tag not in INLINE
         if block:
             self.text.append(" ")
-            if tag != "br" and any(x.tag == "p" for x in self.open):  # a new block ends an open paragraph
+            if tag != "br" and self.count["p"]:  # a new block ends an open paragraph
                 self.handle_endtag("p")
         if tag in VOID:
             self.open[-1].tags += 1
@@ -90,16 +111,15 @@ class PageParser(HTMLParser):
         above = self.open[-1]
         element = Element(tag, above, above.skip or self._beside(tag, attrs), len(self.text))
         self.open.append(element)
+        self.count[tag] += 1
         self.elements.append(element)
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.text.append(" ")
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                while len(self.open) > k:
-                    self._leave()
-                break
+        if self.count[tag]:
+            while self._leave() != tag:
+                pass
 
     def handle_data(self, data):
         if self.open[-1].tag == "head" and data.strip():
@@ -109,14 +129,15 @@ class PageParser(HTMLParser):
             self.text.append(data)
             top.chars += len(data.strip())
 
-    def _leave(self) -> None:
+    def _leave(self) -> str:
         own = self.open.pop()
+        self.count[own.tag] -= 1
         own.end = len(self.text)
         if own.tag == "form" and not own.article and not own.skip:
             self.text[own.begin :] = [" "]
             own.skip, own.end = True, own.begin
         if own.skip:
-            return
+            return own.tag
         if own.tag == "a":
             own.link_chars, own.link_tags = own.chars, own.tags + 1
         above = own.parent
@@ -125,6 +146,7 @@ class PageParser(HTMLParser):
         above.link_chars += own.link_chars
         above.link_tags += own.link_tags
         above.article |= own.article
+        return own.tag
 
     def finish(self) -> None:
         self.close()
@@ -145,28 +167,49 @@ def _density(x: Element, link_share: float) -> float:
     return x.chars / max(x.tags, 1) * max(log(links), 0.0) / log(max(base, 1.0) + e - 1)
 
 
-def main_text(html: str | None) -> str:
-    """The article's text: white space in blocks is one space, and so is the gap between blocks."""
-    page = PageParser()
-    page.feed(html or "")
+def _beside_the_core(path: list[Element], kept: list[Element], in_article: bool) -> Iterator[Element]:
+    """The blocks next to the path from the core of the article (its first element) that don't belong to the article."""
+    threshold = min(x.density for x in path)
+    on_path = set(map(id, path))
+    blocks = defaultdict(list)
+    for x in kept:
+        if id(x.parent) in on_path and x.parent is not path[0] and x.tag not in INLINE:
+            blocks[id(x.parent)].append(x)
+    for beside in blocks.values():
+        follows = False  # whether the next block belongs to the article, and so does a heading before it
+        for x in reversed(beside):
+            if in_article:
+                belongs = 2 * x.link_chars < x.chars or x.link_tags < 3
+            else:
+                belongs = x.tag in _HEADINGS and follows
+            follows = id(x) in on_path or x.density >= threshold or belongs
+            if not follows:
+                yield x
+
+
+def _main_text(html: str, by_name: bool) -> str:
+    page = PageParser(by_name)
+    page.feed(html)
     page.finish()
     kept = [x for x in page.elements if not x.skip]
     body = next((x for x in kept if x.tag == "body"), kept[0])
     for x in kept:
         x.density = _density(x, body.link_chars / max(body.chars, 1))
-        if x.parent is not None:
+        if x.parent is not None and x.tag not in INLINE:
             x.parent.total += x.density
-    best = max(kept, key=lambda x: x.total or x.density / 2)
-    path = [best]
-    while path[-1].parent is not None:
+    path = [max(kept, key=lambda x: x.total or x.density / 2)]
+    while path[-1] is not body and path[-1].parent is not None:
         path.append(path[-1].parent)
-    around = [x for x in path if x.tag in ("article", "main")]
-    if around:
-        chosen = [next((x for x in reversed(around) if x.tag == "article"), around[-1])]
-    else:
-        threshold = min(x.density for x in path)
-        chosen = [x for x in kept if x is best or x.parent is best.parent and best.parent is not None and x.density >= threshold]
-    return " ".join(" ".join("".join(page.text[x.begin : x.end]) for x in chosen).split())
+    around = [x for x in path if x.tag == "article"] or [x for x in path if x.tag == "main"]
+    bound = around[-1] if around else path[-1]
+    for x in _beside_the_core(path[: path.index(bound) + 1] if around else path, kept, bool(around)):
+        page.text[x.begin : x.end] = [" "] * (x.end - x.begin)
+    return " ".join("".join(page.text[bound.begin : bound.end]).split())
+
+
+def main_text(html: str | None) -> str:
+    """The article's text: white space in blocks is one space, and so is the gap between blocks."""
+    return _main_text(html or "", by_name=True) or _main_text(html or "", by_name=False)
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
