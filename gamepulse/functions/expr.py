@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import pi
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,6 +80,12 @@ def chi2_1df_pvalue(chi2) -> Column:
     return erfc(F.sqrt(col(chi2) / F.lit(2.0)))
 
 
+def chi2_3df_pvalue(chi2) -> Column:
+    """Upper tail of the chi-square distribution with three degrees of freedom."""
+    half = col(chi2) / F.lit(2.0)
+    return erfc(F.sqrt(half)) + F.sqrt(half * F.lit(4.0 / pi)) * F.exp(-half)
+
+
 def normal_two_sided_pvalue(z) -> Column:
     """Two-sided standard normal tail probability of ``z``."""
     return erfc(F.abs(col(z)) / F.lit(2.0 ** 0.5))
