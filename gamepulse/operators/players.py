@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions.ranking import running_sum, running_sums
+from gamepulse.operators.features import spend_until_last_active
 from gamepulse.sources.tables import as_date
 
 SNAPSHOT_COLUMNS = [
@@ -76,6 +77,18 @@ def user_daily_snapshot(activity: DataFrame, purchases: DataFrame, compat: bool
     return snap.where("active").select(*SNAPSHOT_COLUMNS)
 
 
+def last_snapshots(activity: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each player's last row of ``user_daily_snapshot``, from plain sums per player instead of running totals."""
+    totals = user_day_totals(activity).groupBy("user_id").agg(
+        F.max("day").alias("last_active_date"), F.max_by("level", "day").alias("level"),
+        F.sum("playtime").cast("long").alias("total_playtime"), F.sum("gacha").cast("long").alias("total_gacha"))
+    spent = spend_until_last_active(totals, purchases)
+    return totals.join(spent, "user_id", "left").select(
+        "user_id", F.col("last_active_date").alias("snapshot_date"), "level", "total_playtime", "total_gacha",
+        F.coalesce("total_spent", F.lit(0.0)).alias("total_spent"), F.col("last_active_date").alias("last_login_date"),
+        F.lit(None).cast("double").alias("churn_risk_score"))
+
+
 def purchase_sequence(purchases: DataFrame, compat: bool = False) -> DataFrame:
     """Number each player's purchases over all history (by date, then purchase id), flag the
     first, and attach the running amount. ``compat=True`` restarts the running amount daily.

@@ -32,7 +32,8 @@ def purchase_sequence(spark: SparkSession, root: str, compat: bool = False) -> D
 
 def latest_snapshot(spark: SparkSession, root: str, as_of=AS_OF, per_user: bool = False) -> DataFrame:
     """Snapshot rows of the table-wide last day, or each player's latest row."""
-    return ops.latest_snapshot(user_daily_snapshot(spark, root, as_of), per_user)
+    latest = ops.last_snapshots(inputs.activity(spark, root, as_of, SNAPSHOT_INPUT), inputs.payments(spark, root, as_of, PAYMENT_INPUT))
+    return latest if per_user else ops.latest_snapshot(latest)
 
 
 def scored_latest(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:

@@ -1,7 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
 from row_checks import assert_same_rows
 
+from gamepulse.operators.players import latest_snapshot
 from gamepulse.plans import players
 
 
@@ -43,3 +45,12 @@ def test_snapshot_totals_never_fall(spark, sf):
         (F.col("total_playtime") < F.lag("total_playtime").over(w)).alias("play_fell"),
     ).where("spent_fell OR play_fell")
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_last_snapshots_equal_the_last_running_totals(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    running = latest_snapshot(players.user_daily_snapshot(spark, root), per_user=True)
+    plain = players.latest_snapshot(spark, root, per_user=True)
+    assert plain.columns == running.columns and "Window" not in plain._jdf.queryExecution().executedPlan().toString()
+    assert sorted(plain.collect(), key=str) == sorted(running.collect(), key=str)
