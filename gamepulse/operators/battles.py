@@ -113,3 +113,21 @@ def unit_pairs(slots: DataFrame, party_slots: DataFrame) -> DataFrame:
         .select(F.col("a").alias("unit_a"), F.col("b").alias("unit_b"), "battles", "clear_rate",
                 (F.col("battles") * total / (F.col("of_a") * F.col("of_b"))).alias("lift"))
     )
+
+
+def pilot_usage(slots: DataFrame, synergy: DataFrame) -> DataFrame:
+    """Per pilot: slots fielded, players, clear rate, the grades it can reach and slots with a matching unit.
+
+    Slots are counted per pilot and player first, so a pilot that everybody fields is no hot group.
+    """
+    pairs = synergy.select("pilot_id", "unit_id").distinct().withColumn("matching", F.lit(1))
+    grades = synergy.groupBy("pilot_id").agg(F.collect_set("synergy_grade").alias("held"))  # at most four
+    per_player = slots.where("pilot_id is not null").join(pairs, ["pilot_id", "unit_id"], "left").groupBy("pilot_id", "user_id").agg(
+        F.count("*").alias("slots"), F.count_if("clear_yn").alias("clears"), F.count("matching").alias("synergy_slots"))
+    totals = per_player.groupBy("pilot_id").agg(
+        F.sum("slots").alias("slots"), F.count("*").alias("players"), F.sum("clears").alias("clears"), F.sum("synergy_slots").alias("synergy_slots"))
+    order = F.array(*map(F.lit, "SABC"))
+    held = F.coalesce("held", F.array().cast("array<string>"))
+    return totals.join(grades, "pilot_id", "left").select(
+        "pilot_id", "slots", "players", (F.col("clears") / F.col("slots")).alias("clear_rate"),
+        F.array_intersect(order, held).alias("synergy_grades"), "synergy_slots")

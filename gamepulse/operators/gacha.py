@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamepulse.functions.expr import lower_code, upper_code
+from gamepulse.functions.expr import lower_code, ratio, upper_code
 from gamepulse.sources.tables import as_date
 
 INVENTORY_COLUMNS = ["user_id", "unit_id", "acquired_date"]
@@ -160,3 +160,35 @@ def draws_per_day(draws: DataFrame) -> DataFrame:
 
 def day_before(day) -> dt.date:
     return as_date(day) - dt.timedelta(days=1)
+
+
+def banner_uplift(banners: DataFrame, draws: DataFrame, purchases: DataFrame, first, as_of, base_days: int = 14) -> DataFrame:
+    """Daily draws, spend and revenue during each banner relative to the ``base_days`` before it, per draw type.
+
+    Both periods are cut to ``first`` up to the day before ``as_of``. Logs are summed per day before they meet
+    the banners, so overlapping banners never multiply their rows. Uplifts are null without a base.
+    """
+    low, high = F.lit(as_date(first)), F.date_sub(F.lit(as_date(as_of)), 1)
+    start, end = F.col("event_start_date"), F.col("event_end_date")
+
+    def days(begin, until):
+        begin, until = F.greatest(begin, low), F.least(until, high)
+        return F.when(begin <= until, F.sequence(begin, until)).otherwise(F.array().cast("array<date>"))
+
+    periods = banners.select("event_id", days(start, end).alias("now"), days(F.date_sub(start, base_days), F.date_sub(start, 1)).alias("base"))
+    periods = periods.where(F.size("now") > 0).withColumn("days", F.size("now")).withColumn("base_days", F.size("base"))
+    listed = lambda c: periods.select("event_id", "days", "base_days", F.lit(c == "base").alias("before"), F.explode(c).alias("day"))
+    each = listed("now").unionByName(listed("base"))
+    total = lambda c, before: F.coalesce(F.sum(F.when(F.col("before") == before, F.col(c))), F.lit(0))
+
+    drawn = draws.groupBy(F.col("gacha_date").alias("day"), lower_code("gacha_type").alias("gacha_type")).agg(
+        F.count("*").alias("draws"), F.coalesce(F.sum("cost_amount"), F.lit(0)).alias("spend"))
+    paid = purchases.groupBy(F.col("purchase_date").alias("day")).agg(F.sum(F.col("purchase_amount").cast("decimal(38,4)")).alias("revenue"))
+    by_type = each.join(drawn, "day").groupBy("event_id", "days", "base_days", "gacha_type").agg(
+        *(total(c, before).alias(name) for c in ("draws", "spend") for before, name in ((False, c), (True, f"base_{c}"))))
+    money = each.join(paid, "day").groupBy("event_id").agg(
+        total("revenue", False).cast("double").alias("revenue"), total("revenue", True).cast("double").alias("base_revenue"))
+    uplift = lambda c: F.when(F.col(f"base_{c}") != 0, ratio(ratio(c, "days"), ratio(f"base_{c}", "base_days")) - 1)
+    return by_type.join(money, "event_id", "left").fillna(0.0, ["revenue", "base_revenue"]).select(
+        "event_id", "gacha_type", "days", "base_days", "draws", "base_draws", "spend", "base_spend", "revenue", "base_revenue",
+        uplift("draws").alias("draw_uplift"), uplift("spend").alias("spend_uplift"), uplift("revenue").alias("revenue_uplift"))

@@ -50,6 +50,11 @@ def unit_pairs(spark: SparkSession, root: str) -> DataFrame:
     return ops.unit_pairs(read_table(spark, root, "stage_unit_log"), ops.party_slots_from_lists(parties))
 
 
+def pilot_usage(spark: SparkSession, root: str) -> DataFrame:
+    """How often, by how many players and how successfully each pilot is fielded, with its synergy grades."""
+    return ops.pilot_usage(inputs.table(spark, root, "stage_unit_log"), read_table(spark, root, "pilot_unit_synergy"))
+
+
 def pilot_synergy_effect(spark: SparkSession, root: str) -> DataFrame:
     """Clear rate of battle slots by pilot-unit synergy grade."""
     return ops.pilot_synergy_effect(
@@ -126,3 +131,13 @@ FROM f a JOIN f b ON a.battle_id = b.battle_id AND a.unit_id < b.unit_id
 JOIN n x ON x.unit_id = a.unit_id JOIN n y ON y.unit_id = b.unit_id
 GROUP BY 1, 2
 """
+
+PILOT_USAGE_SQL = """
+WITH s AS (SELECT DISTINCT ON (battle_id, slot_position) * FROM stage_unit_log WHERE pilot_id IS NOT NULL),
+g AS (SELECT pilot_id, list(synergy_grade ORDER BY strpos('SABC', synergy_grade)) AS held
+      FROM (SELECT DISTINCT pilot_id, synergy_grade FROM pilot_unit_synergy) GROUP BY 1),
+u AS (SELECT s.*, (s.pilot_id, s.unit_id) IN (SELECT (pilot_id, unit_id) FROM pilot_unit_synergy) AS fits FROM s)
+SELECT u.pilot_id, count(*) AS slots, count(DISTINCT user_id) AS players, avg(clear_yn::INTEGER) AS clear_rate,
+       coalesce(any_value(held), []) AS synergy_grades, count(*) FILTER (fits) AS synergy_slots
+FROM u LEFT JOIN g USING (pilot_id) GROUP BY 1
+"""

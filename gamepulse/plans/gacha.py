@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.operators import gacha as ops
+from gamepulse.operators.kpi import DATA_START
+from gamepulse.plans import inputs
 from gamepulse.session import fresh_dir
 from gamepulse.sources import store
 from gamepulse.sources.tables import read_table
@@ -56,6 +58,13 @@ def banner_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def banner_uplift(spark: SparkSession, root: str, as_of="2026-05-01") -> DataFrame:
+    """Draws, spend and revenue of each banner's days against the 14 days before it, per draw type."""
+    return ops.banner_uplift(
+        read_table(spark, root, "gacha_event_log"), draws(spark, root, ["gacha_date", "gacha_type", "cost_amount"]),
+        inputs.payments(spark, root, as_of), DATA_START, as_of)
+
+
 def gacha_grade_rates(spark: SparkSession, root: str) -> DataFrame:
     """Observed grade rates per draw type."""
     return ops.grade_rates(draws(spark, root, ["gacha_type", "result_grade"]))
@@ -159,3 +168,23 @@ SELECT gacha_date, gacha_type, sum(n)::BIGINT AS draws, count(*)::BIGINT AS play
        max(n) / sum(n) AS top_player_share
 FROM p GROUP BY 1, 2
 """
+
+BANNER_UPLIFT_SQL = """
+WITH b AS (SELECT event_id, greatest(event_start_date, DATE '2025-07-01') AS s, least(event_end_date, DATE '2026-04-30') AS e,
+                  greatest(event_start_date - 14, DATE '2025-07-01') AS bs, least(event_start_date - 1, DATE '2026-04-30') AS be
+           FROM gacha_event_log),
+d AS (SELECT b.*, e - s + 1 AS days, greatest(be - bs + 1, 0) AS base_days FROM b WHERE s <= e),
+p AS (SELECT DISTINCT ON (purchase_id) purchase_date, purchase_amount FROM purchases),
+r AS (SELECT event_id, coalesce(sum(purchase_amount) FILTER (purchase_date BETWEEN s AND e), 0) AS revenue,
+             coalesce(sum(purchase_amount) FILTER (purchase_date BETWEEN bs AND be), 0) AS base_revenue FROM d, p GROUP BY 1),
+g AS (SELECT event_id, lower(trim(gacha_type)) AS gacha_type, days, base_days,
+             count(*) FILTER (gacha_date BETWEEN s AND e) AS draws, count(*) FILTER (gacha_date BETWEEN bs AND be) AS base_draws,
+             coalesce(sum(cost_amount) FILTER (gacha_date BETWEEN s AND e), 0)::BIGINT AS spend,
+             coalesce(sum(cost_amount) FILTER (gacha_date BETWEEN bs AND be), 0)::BIGINT AS base_spend
+      FROM d JOIN gacha_history ON gacha_date BETWEEN s AND e OR gacha_date BETWEEN bs AND be GROUP BY 1, 2, 3, 4)
+SELECT event_id, gacha_type, days::INTEGER AS days, base_days::INTEGER AS base_days, draws, base_draws, spend, base_spend, revenue, base_revenue,
+       CASE WHEN base_draws > 0 THEN (draws / days) / (base_draws / base_days) - 1 END AS draw_uplift,
+       CASE WHEN base_spend <> 0 THEN (spend / days) / (base_spend / base_days) - 1 END AS spend_uplift,
+       CASE WHEN base_revenue <> 0 THEN (revenue / days) / (base_revenue / base_days) - 1 END AS revenue_uplift
+FROM g JOIN r USING (event_id)
+"""

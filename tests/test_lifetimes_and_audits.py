@@ -1,4 +1,4 @@
-"""Survival, cohort value, stages that lose players, and audits of draws and activity."""
+"""Survival, cohort value, stages that lose players, audits of draws and activity, and the use of banners and pilots."""
 
 import datetime as dt
 import math
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.operators import audits, lifetimes
 from gamepulse.plans import audits as audit_plans
+from gamepulse.plans import battles, gacha
 from gamepulse.plans import lifetimes as plans
 
 AS_OF = dt.date(2026, 5, 1)
@@ -21,6 +22,8 @@ AS_OF = dt.date(2026, 5, 1)
     (plans.cohort_value_curve, plans.COHORT_VALUE_CURVE_SQL),
     (plans.stage_dropoff, plans.STAGE_DROPOFF_SQL),
     (audit_plans.activity_audit, audit_plans.ACTIVITY_AUDIT_SQL),
+    (gacha.banner_uplift, gacha.BANNER_UPLIFT_SQL),
+    (battles.pilot_usage, battles.PILOT_USAGE_SQL),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_equals_plain_sql(spark, data_dir, folder, job, sql):
     root = f"{data_dir}/{folder}"
