@@ -1,4 +1,4 @@
-"""What was known about players on past days, and whether they then stayed away."""
+"""What was known about players on past days, and whether they then stayed away or what they then spent."""
 
 from __future__ import annotations
 
@@ -36,3 +36,23 @@ def examples(activity: DataFrame, purchases: DataFrame, cutoffs: list[dt.date],
     spend = purchases.select("*", cuts.alias("cutoff")).where(F.col("purchase_date") < F.col("cutoff")).groupBy("cutoff", "user_id").agg(
         F.sum(F.col("purchase_amount").cast("decimal(38,4)")).cast("double").alias("spend"), F.count("*").cast("double").alias("payments"))
     return players.join(spend, ["cutoff", "user_id"], "left").fillna(0.0, ["spend", "payments"])
+
+
+SPEND_FEATURES = [*FEATURES, "recent_spend", "last_payment_age", "payment_mean"]
+NEVER_PAID = 10_000.0
+
+
+def spend_examples(activity: DataFrame, purchases: DataFrame, cutoffs: list[dt.date], days: int) -> DataFrame:
+    """Per cut-off day and player active in the ``days`` before it: features, and ``spent`` in the ``days`` from it on.
+
+    All features come from rows before the cut-off. Players who never paid have a last payment ``NEVER_PAID`` days ago.
+    """
+    cuts = F.explode(F.array(*[F.lit(day) for day in cutoffs]))
+    age, amount = F.datediff("cutoff", "purchase_date"), F.col("purchase_amount").cast("decimal(38,4)")
+    paid = purchases.select("*", cuts.alias("cutoff")).where(age > -days).groupBy("cutoff", "user_id").agg(
+        F.sum(F.when(age <= 0, amount)).cast("double").alias("spent"),
+        F.sum(F.when(age.between(1, days), amount)).cast("double").alias("recent_spend"),
+        F.min(F.when(age > 0, age)).cast("double").alias("last_payment_age"))
+    known = examples(activity, purchases, cutoffs, days).drop("is_churned").join(paid, ["cutoff", "user_id"], "left")
+    return known.fillna({"spent": 0.0, "recent_spend": 0.0, "last_payment_age": NEVER_PAID}).withColumn(
+        "payment_mean", F.coalesce(F.try_divide("spend", "payments"), F.lit(0.0)))

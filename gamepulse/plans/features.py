@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.functions.expr import days_idle_score
 from gamepulse.operators import features as ops
-from gamepulse.operators import models, risk
+from gamepulse.operators import models, risk, segments
 from gamepulse.plans import inputs
 from gamepulse.plans.players import scored_latest
 from gamepulse.session import materialize
@@ -32,6 +32,14 @@ def ltv_features(spark: SparkSession, root: str, as_of=AS_OF, compat: bool = Fal
     return ops.ltv_features(act, pur, compat)
 
 
+def player_segments(spark: SparkSession, root: str, as_of=AS_OF, k: int = 5) -> DataFrame:
+    """Up to ``k`` behaviour segments of all players with activity, for targeting offers."""
+    per_day = lambda total: F.try_divide(F.col(total).cast("double"), F.col("active_days"))
+    players = churn_features(spark, root, as_of).select(
+        "user_id", "active_days", per_day("total_playtime").alias("playtime_per_day"), per_day("total_gacha").alias("draws_per_day"), "total_spent")
+    return segments.player_segments(materialize(players), k)
+
+
 def churn_label(spark: SparkSession, root: str, as_of=AS_OF, inactive_days: int = 14) -> DataFrame:
     """Last active day and churn flag per player."""
     act = read_table(spark, root, "daily_activity", ["user_id", "event_date"]).where(

@@ -193,6 +193,36 @@ def churn_backtest(spark: SparkSession, root: str, as_of=AS_OF, inactive_days: i
     return out
 
 
+def spend_forecast(spark: SparkSession, root: str, cutoff="2026-04-01", horizon: int = 30, periods: int = 4, n_trees: int = 40,
+                   seed: int = 42, work: str | None = None) -> DataFrame:
+    """Forecast what each player active before ``cutoff`` spends in the ``horizon`` days from it on, beside what they did spend.
+
+    The model learns from ``periods`` earlier days, whose following ``horizon`` days had all passed by ``cutoff``."""
+    paths = _paths(spark, work, root, cutoff, horizon, periods, n_trees, seed)
+    day = as_date(cutoff)
+    act = inputs.activity(spark, root, day, ["user_id", "event_date", "playtime_minutes", "gacha_try_count", "session_count"])
+    paid = inputs.payments(spark, root, day + dt.timedelta(days=horizon), ["user_id", "purchase_date", "purchase_amount"])
+    days = [day - dt.timedelta(days=horizon * i) for i in range(periods + 1)]
+    store.replace_table(backtest.spend_examples(act, paid, days, horizon), f"{paths['base']}/spend_examples")
+    rows = store.read_current(spark, f"{paths['base']}/spend_examples")
+    train, now = rows.where(F.col("cutoff") < F.lit(day)), rows.where(F.col("cutoff") == F.lit(day))
+    seen = train.count()
+    if not seen:  # nothing is known of earlier spending
+        return now.select("user_id", F.lit(0.0).alias("predicted_spend"), F.col("spent").alias("actual_spend"))
+    params = dict(maxIter=n_trees, maxDepth=4, stepSize=0.1, seed=seed, minInstancesPerNode=5)
+    train = _dealt(train, seen).cache()
+    model = models.fit_regressor(train, backtest.SPEND_FEATURES, "spent", params)
+    train.unpersist()
+    forecast = model.transform(now).select("user_id", F.greatest("prediction", F.lit(0.0)).alias("predicted_spend"),
+                                           F.col("spent").alias("actual_spend"))
+    store.replace_table(forecast, f"{paths['base']}/spend_forecast")
+    out = store.read_current(spark, f"{paths['base']}/spend_forecast")
+    metrics = models.regression_metrics(out, "predicted_spend", "actual_spend").first().asDict()
+    models.log_run(spark, paths["runs"], "spend_forecast", 1, params | {"periods": periods, "horizon": horizon}, metrics, seen, model,
+                   paths["models"])
+    return out
+
+
 def write_back(spark: SparkSession, snapshot: DataFrame, scores: DataFrame, path: str) -> None:
     """Store ``snapshot`` with the new scores; a player without one keeps that of the stored version."""
     earlier = store.read_current(spark, path)

@@ -16,12 +16,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gamepulse.functions.expr import arm, count_true, lower_code, upper_code
 from gamepulse.schemas import TABLES
+from gamepulse.session import materialize
+from gamepulse.sources.tables import once
 
 def read_arrivals(spark: SparkSession, source: str, table: str, files_per_batch: int = 32) -> DataFrame:
     """Stream the files of ``table`` under ``source`` as they arrive."""
@@ -205,3 +207,42 @@ def run_campaign_funnel(spark: SparkSession, source: str, checkpoint: str, sink:
     arrivals = read_arrivals(spark, source, "marketing_events", files_per_batch)
     run_to_sink(arrivals, campaign_batch, checkpoint, sink, impression_keys)
     return campaign_result(spark, sink)
+
+
+# --- risk alerts ------------------------------------------------------------------------------
+
+def risk_periods(scores: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Scores of at least ``threshold`` with the days they are in force: from the day after ``score_date``
+    until the day of the player's next score (``until``, null for the latest)."""
+    known = once(scores.where("churn_risk_score is not null"), "churn_score_log")
+    following = F.lead("score_date").over(Window.partitionBy("user_id").orderBy("score_date"))
+    return known.withColumn("until", following).where(F.col("churn_risk_score") >= threshold)
+
+
+def login_keys(sessions: DataFrame) -> DataFrame:
+    return _keyed(sessions, F.to_date("login_time"), {"session": "session_id"}, ["user_id", "login_time"])
+
+
+def risk_alert_batch(logins: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per player and score in force: the first login of a micro-batch and its number of sessions."""
+    in_force = (F.col("day") > F.col("score_date")) & (F.col("until").isNull() | (F.col("day") <= F.col("until")))
+    return logins.join(periods, "user_id").where(in_force).groupBy("user_id", "score_date", "churn_risk_score").agg(
+        F.min("login_time").alias("first_login"), F.count("*").alias("sessions"))
+
+
+def risk_alert_result(spark: SparkSession, sink: str) -> DataFrame:
+    parts = _read_sink(spark, sink, "user_id string, score_date date, churn_risk_score double, first_login timestamp_ntz, "
+                                    "sessions bigint, batch_id int")
+    return parts.groupBy("user_id", "score_date", "churn_risk_score").agg(
+        F.min("first_login").alias("first_login"), F.sum("sessions").alias("sessions"))
+
+
+def run_risk_alerts(spark: SparkSession, source: str, checkpoint: str, sink: str, scores: DataFrame, threshold: float = 0.7,
+                    files_per_batch: int = 32) -> DataFrame:
+    """Players at high churn risk who log in again, each with their score, first login and sessions under it.
+
+    Every micro-batch stores its alerts at once. A late login corrects the first one when the alerts are read."""
+    periods = materialize(risk_periods(scores, threshold))
+    arrivals = read_arrivals(spark, source, "session_log", files_per_batch)
+    run_to_sink(arrivals, lambda logins: risk_alert_batch(logins, periods), checkpoint, sink, login_keys)
+    return risk_alert_result(spark, sink).select("user_id", "score_date", "churn_risk_score", "first_login", "sessions")
