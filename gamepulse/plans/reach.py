@@ -33,6 +33,12 @@ def has_bitmaps(spark: SparkSession, work: str) -> bool:
     return store.current_version(spark, f"{work}/{NUMBERS}") is not None
 
 
+def without_names(numbers: DataFrame, gone: DataFrame) -> DataFrame:
+    """``numbers`` with no name for the players ``gone``, whose numbers stay taken since stored days hold them."""
+    marked = numbers.join(gone.select("user_id", F.lit(True).alias("gone")), "user_id", "left")
+    return marked.select(F.when(F.col("gone").isNull(), F.col("user_id")).alias("user_id"), "number")
+
+
 def default_ranges(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Every calendar month, every banner and the whole history before ``as_of``."""
     last = F.lit(as_date(as_of) - dt.timedelta(days=1))

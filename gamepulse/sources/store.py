@@ -48,6 +48,11 @@ def existing_days(spark: SparkSession, path: str, day_col: str) -> list[str]:
     return sorted(c[len(prefix):] for c in _children(spark, path) if c.startswith(prefix))
 
 
+def stored_day(day_col: str) -> F.Column:
+    """The name under which a row's day is stored, as ``existing_days`` lists it."""
+    return F.coalesce(F.col(day_col).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+
+
 def write_new_days(df: DataFrame, path: str, day_col: str) -> DataFrame:
     """Write the days of ``df`` that ``path`` does not hold yet; return the rows written."""
     spark = df.sparkSession
@@ -72,16 +77,21 @@ def overwrite_days(df: DataFrame, path: str, day_col: str) -> None:
     )
 
 
-def replace_range(df: DataFrame, path: str, day_col: str, start, end) -> None:
-    """Make ``df`` the rows of all days ``start..end``; stored days that it has no rows for become empty."""
-    spark = df.sparkSession
+def replace_days(df: DataFrame, path: str, day_col: str, days: list[str]) -> None:
+    """Make ``df`` the rows of the stored ``days``; those that it has no rows for become empty."""
     overwrite_days(df, path, day_col)
-    held = {str(day) for (day,) in df.select(day_col).distinct().collect()}  # at most the days of the range
-    for day in existing_days(spark, path, day_col):
-        if str(start) <= day <= str(end) and day not in held:
+    held = {day for (day,) in df.select(stored_day(day_col)).distinct().collect()}  # at most these days
+    for day in days:
+        if day not in held:
             df.where(F.lit(False)).drop(day_col).write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
 
 
+def replace_range(df: DataFrame, path: str, day_col: str, start, end) -> None:
+    """Make ``df`` the rows of all days ``start..end``; stored days that it has no rows for become empty."""
+    stored = existing_days(df.sparkSession, path, day_col)
+    replace_days(df, path, day_col, [day for day in stored if str(start) <= day <= str(end)])
+
+
 def versions(spark: SparkSession, path: str) -> list[str]:
     """Complete versions of a versioned table, oldest first."""
     base = f"{path}/{VERSIONS}"
@@ -121,6 +131,13 @@ def replace_table(df: DataFrame, path: str, keep_if_empty: bool = False, partiti
     return target
 
 
+def empty_versions(spark: SparkSession, path: str, keep_current: bool = True) -> None:
+    """Replace the rows of a versioned table's older versions, or of all, by none."""
+    stored = [f"{path}/{VERSIONS}/{v}" for v in versions(spark, path)]
+    for version in stored[:-1] if keep_current else stored:
+        spark.createDataFrame([], spark.read.parquet(version).schema).write.mode("overwrite").parquet(version)
+
+
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame | None], database: str, location: str) -> DataFrame:
     """Truncate-and-load each table into ``database`` (created at ``location`` if missing).
 
