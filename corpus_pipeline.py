@@ -39,9 +39,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     unless their own label names it.
     """
     model = languages.learn(docs)
-    found = languages.predict(_packed(docs, "text", "lang"), model, with_fit=True)
+    found = stored(languages.predict(_packed(docs, "text", "lang"), model, with_fit=True), "predicted-languages")
     fits = F.col("lang").eqNullSafe(F.col("lang_pred"))
-    for lang, low in languages.low_fits(docs, model, LOW_FIT).items():
+    for lang, low in languages.low_fits(found, LOW_FIT).items():
         fits |= (F.col("lang_pred") == lang) & (F.col("fit") >= low - FIT_MARGIN)
     sure = (F.col("lang_pred") != languages.UNDETERMINED) & (F.col("score") >= SURE)
     return _unpacked(found.where(sure & fits), docs.columns, "text", "lang")

@@ -17,8 +17,6 @@ from gamepulse.llm.corpus import read
 
 BUCKETS = 1 << 16
 ORDERS = 3
-#: Labelled documents to learn from, per language and on average; a hash of the text picks them.
-LEARNED_PER_LANGUAGE = 20_000
 UNDETERMINED = "und"
 
 
@@ -57,20 +55,10 @@ def _grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(found) if len(ends) else np.zeros((ORDERS, 0), np.int64), row[ends]
 
 
-def _labelled(docs: DataFrame, text_col: str, lang_col: str, per_language: int) -> tuple[DataFrame | None, dict[str, int]]:
-    """Labelled texts, about ``per_language`` of each language at most, and how many there are in all."""
-    docs = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    sizes = dict(docs.groupBy("lang").count().toPandas().sort_values("lang").itertuples(index=False))
-    if not sizes:
-        return None, sizes
-    share = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))]), F.col("lang"))
-    return docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003), sizes
-
-
-def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
-          per_language: int = LEARNED_PER_LANGUAGE) -> Model:
-    """Fit a model to labelled texts; rows with a null text or language teach nothing."""
-    picked, sizes = _labelled(docs, text_col, lang_col, per_language)
+def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Model:
+    """Fit a model to all labelled texts; rows with a null text or language teach nothing."""
+    labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
+    sizes = dict(labelled.groupBy("lang").count().toPandas().sort_values("lang").itertuples(index=False))
     languages = list(sizes)
     if not languages:
         return Model([], np.zeros(0), np.zeros((0, BUCKETS)))
@@ -86,7 +74,7 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["cell", "n"])
 
-    cells = picked.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    cells = labelled.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     counts = np.full(len(languages) * BUCKETS, 0.5)
     counts[cells["cell"]] += cells["n"]
     counts = counts.reshape(len(languages), BUCKETS)
@@ -129,14 +117,13 @@ def predict(docs: DataFrame, model: Model, text_col: str = "text", with_fit: boo
     return docs.mapInArrow(label, T.StructType([*docs.schema, *added]))
 
 
-def low_fits(docs: DataFrame, model: Model, quantile: float, text_col: str = "text", lang_col: str = "lang",
-             per_language: int = LEARNED_PER_LANGUAGE) -> dict[str, float]:
-    """Per language, the ``fit`` that only a ``quantile`` of its rightly predicted labelled texts stay below."""
-    picked, sizes = _labelled(docs, text_col, lang_col, per_language)
-    if not sizes:
-        return {}
-    found = predict(picked, model, with_fit=True).where("lang = lang_pred")
-    return {r.lang: r.low for r in found.groupBy("lang").agg(F.percentile_approx("fit", quantile).alias("low")).collect()}
+def low_fits(found: DataFrame, quantile: float, lang_col: str = "lang") -> dict[str, float]:
+    """Per language, the ``fit`` that only a ``quantile`` of all its rightly predicted labelled texts stay below.
+
+    ``found`` is what ``predict`` returns with ``with_fit``.
+    """
+    right = found.where(F.col(lang_col) == F.col("lang_pred"))
+    return {r.lang_pred: r.low for r in right.groupBy("lang_pred").agg(F.percentile_approx("fit", quantile).alias("low")).collect()}
 
 
 def held_out(doc_id: Column) -> Column:
