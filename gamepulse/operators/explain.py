@@ -1,10 +1,10 @@
 """Shapley explanations of a boosted-tree model (path-dependent TreeSHAP).
 
 The trees are read from the saved model (a few thousand nodes at most – bounded by the model,
-not by the data) and broadcast. Rows are explained batch by batch in ``mapInPandas``: the
-TreeSHAP recursion visits the same nodes for every row, only the "does the row follow this
-branch" fractions differ, so each step runs on whole NumPy column vectors at once. Each batch
-emits its per-feature sums of |contribution|, and Spark adds them up.
+not by the data) and broadcast. What a leaf contributes depends only on which features of its path
+the row follows, at most 2**depth patterns. These values are worked out once per leaf; explaining
+a row then is a look-up per leaf, done for whole batches in ``mapInPandas``. Each batch emits its
+per-feature sums of |contribution|, and Spark adds them up.
 
 Contributions are on the log-odds scale of the classifier: a boosted classifier's margin is the
 weighted sum of its trees, and its log-odds are twice that margin.
@@ -13,6 +13,7 @@ weighted sum of its trees, and its log-odds are twice that margin.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,7 @@ class Tree:
         self.right = np.asarray(right, dtype=np.int64)
         self.value = np.asarray(value, dtype=np.float64)
         self.cover = np.asarray(cover, dtype=np.float64)
+        self.tables = None  # filled by the first rows explained
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         out = np.empty(x.shape[0])
@@ -48,64 +50,75 @@ class Tree:
         return float(np.sum(self.value[leaves] * self.cover[leaves]) / self.cover[0])
 
 
-def _extend(path, pz, po, pi, n):
-    l = len(path)
-    new = [[d, z, o, w.copy()] for d, z, o, w in path]
-    new.append([pi, pz, po, np.ones(n) if l == 0 else np.zeros(n)])
-    for i in range(l - 1, -1, -1):
-        new[i + 1][3] = new[i + 1][3] + po * new[i][3] * (i + 1) / (l + 1)
-        new[i][3] = pz * new[i][3] * (l - i) / (l + 1)
-    return new
+def _leaf_paths(tree: Tree) -> list[tuple[int, list[int], list[float]]]:
+    """Each leaf with the features on its path and the share of the training rows that their splits let through."""
+    found = []
 
-
-def _unwound_weights(path, i):
-    """Weights of ``path`` with element ``i`` removed (positions 0..l-1)."""
-    l = len(path) - 1
-    z_i, o_i = path[i][1], path[i][2]
-    nxt = path[l][3].copy()
-    ws = [e[3].copy() for e in path[:l]]
-    nonzero = o_i != 0
-    safe_o = np.where(nonzero, o_i, 1.0)
-    for j in range(l - 1, -1, -1):
-        t = ws[j]
-        with_o = nxt * (l + 1) / ((j + 1) * safe_o)
-        without_o = t * (l + 1) / (z_i * (l - j)) if z_i != 0 else np.zeros_like(t)
-        ws[j] = np.where(nonzero, with_o, without_o)
-        nxt = np.where(nonzero, t - with_o * z_i * (l - j) / (l + 1), nxt)
-    return ws
-
-
-def _unwind(path, i):
-    ws = _unwound_weights(path, i)
-    rest = path[:i] + path[i + 1:]
-    return [[d, z, o, w] for (d, z, o, _), w in zip(rest, ws)]
+    def descend(j: int, shares: dict[int, float]) -> None:
+        if tree.left[j] < 0:
+            found.append((j, list(shares), list(shares.values())))
+            return
+        d = int(tree.feature[j])
+        for child in (tree.left[j], tree.right[j]):
+            descend(child, shares | {d: shares.get(d, 1.0) * tree.cover[child] / tree.cover[j]})
+
+    descend(0, {})
+    return found
+
+
+def _contributions(shares: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Shapley values of leaves with ``k`` features each: leaf x feature x pattern.
+
+    Bit ``i`` of a pattern says that the row follows the path at the splits of its feature ``i``.
+    """
+    k = shares.shape[1]
+    follows = (np.arange(1 << k) >> np.arange(k)[:, None] & 1).astype(np.float64)
+    out = np.empty((len(values), k, 1 << k))
+    for i in range(k):
+        sums = [np.ones((len(values), 1 << k))]  # over the sets of other features, by their size
+        for j in range(k):
+            if j != i:
+                absent, present = [s * shares[:, j, None] for s in sums], [s * follows[j] for s in sums]
+                sums = [absent[0], *(a + p for a, p in zip(absent[1:], present)), present[-1]]
+        weight = sum(s / (k * comb(k - 1, size)) for size, s in enumerate(sums))
+        out[:, i] = (follows[i] - shares[:, i, None]) * weight * values[:, None]
+    return out
+
+
+def _leaf_tables(tree: Tree) -> dict[int, tuple[list[int], np.ndarray]]:
+    """Per leaf: the features on its path and their Shapley values for every pattern."""
+    paths, tables = _leaf_paths(tree), {}
+    for k in {len(features) for _, features, _ in paths} - {0}:
+        same = [path for path in paths if len(path[1]) == k]
+        leaves = [leaf for leaf, _, _ in same]
+        found = _contributions(np.array([shares for _, _, shares in same]), tree.value[leaves])
+        tables |= {leaf: (features, table) for (leaf, features, _), table in zip(same, found)}
+    return tables
 
 
 def tree_shap(tree: Tree, x: np.ndarray, phi: np.ndarray, scale: float = 1.0) -> None:
     """Add ``scale`` times the path-dependent TreeSHAP values of ``tree`` for rows ``x`` to ``phi``."""
-    n = x.shape[0]
+    if tree.tables is None:
+        tree.tables = _leaf_tables(tree)
+    columns, sums = np.ascontiguousarray(x.T), np.zeros(x.shape[::-1])
 
-    def recurse(j, path, pz, po, pi):
-        path = _extend(path, pz, po, pi, n)
+    def descend(j: int, follows: dict[int, np.ndarray]) -> None:
         if tree.left[j] < 0:
-            v = tree.value[j] * scale
-            for i in range(1, len(path)):
-                w = np.sum(_unwound_weights(path, i), axis=0)
-                phi[:, path[i][0]] += w * (path[i][2] - path[i][1]) * v
+            if follows:
+                features, table = tree.tables[j]
+                pattern = np.zeros(len(x), np.intp)
+                for i, d in enumerate(features):
+                    pattern |= follows[d].astype(np.intp) << i
+                for d, values in zip(features, table):
+                    sums[d] += values[pattern]
             return
         d = int(tree.feature[j])
-        goes_left = (x[:, d] <= tree.threshold[j]).astype(np.float64)
-        iz, io = 1.0, np.ones(n)
-        k = next((idx for idx in range(1, len(path)) if path[idx][0] == d), None)
-        if k is not None:
-            iz, io = path[k][1], path[k][2]
-            path = _unwind(path, k)
-        lc, rc = tree.left[j], tree.right[j]
-        cover = tree.cover[j]
-        recurse(lc, path, iz * tree.cover[lc] / cover, io * goes_left, d)
-        recurse(rc, path, iz * tree.cover[rc] / cover, io * (1.0 - goes_left), d)
-
-    recurse(0, [], 1.0, np.ones(n), -1)
+        goes_left = columns[d] <= tree.threshold[j]
+        for child, goes in ((tree.left[j], goes_left), (tree.right[j], ~goes_left)):
+            descend(child, follows | {d: follows[d] & goes if d in follows else goes})
+
+    descend(0, {})
+    phi += scale * sums.T
 
 
 def model_trees(spark: SparkSession, model: PipelineModel) -> tuple[list[Tree], list[float], bool]:

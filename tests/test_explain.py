@@ -1,5 +1,6 @@
 import itertools
 import math
+import time
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
@@ -55,6 +56,20 @@ def test_tree_shap_matches_brute_force():
         assert math.isclose(phi[r].sum() + tree.expected_value(), tree.predict(xs[r:r + 1])[0], abs_tol=1e-12)
 
 
+def test_rows_are_explained_by_look_up():
+    # a made-up full tree of depth 6: working every row out anew takes several times as long as allowed here
+    inner, size = 63, 127
+    nodes, rng = np.arange(size), np.random.default_rng(3)
+    left = np.where(nodes < inner, 2 * nodes + 1, -1)
+    cover = 64.0 / 2 ** np.floor(np.log2(nodes + 1))
+    tree = explain.Tree(nodes % 8, rng.random(size), left, np.where(left < 0, -1, left + 1), rng.normal(size=size), cover)
+    x = rng.random((200_000, 8))
+    phi, started = np.zeros_like(x), time.process_time()
+    explain.tree_shap(tree, x, phi)
+    assert time.process_time() - started < 3
+    assert np.allclose(phi[:50].sum(axis=1) + tree.expected_value(), tree.predict(x[:50]))
+
+
 def test_shap_adds_up_to_model_log_odds(spark, sf):
     feats = fops.complete_rows(features.churn_features(spark, sf), fops.CHURN_FEATURES).cache()
     model = models.fit_classifier(feats, fops.CHURN_FEATURES, "is_churned", dict(maxIter=5, maxDepth=3, seed=1))
