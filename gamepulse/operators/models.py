@@ -10,7 +10,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
+from functools import partial
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -106,6 +110,13 @@ def fit_regressor(train: DataFrame, features: list[str], label: str, params: dic
     return Pipeline(stages=[assembler, gbt]).fit(train)
 
 
+def fit_candidates(spark: SparkSession, fit: Callable[[dict], PipelineModel], candidates: list[dict]) -> list[PipelineModel]:
+    """Fit all candidates at the same time: the many small jobs of a single boosting run leave cores idle."""
+    fits = [inheritable_thread_target(spark)(partial(fit, params)) for params in candidates]
+    with ThreadPool(len(fits)) as pool:
+        return pool.map(lambda run: run(), fits)
+
+
 def positive_probability(model: PipelineModel, df: DataFrame, name: str = "score") -> DataFrame:
     """Model probability of the positive class as a column."""
     out = model.transform(df)

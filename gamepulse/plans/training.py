@@ -97,9 +97,10 @@ def train_churn(spark: SparkSession, feats: DataFrame, paths: dict, n_trees: int
     train_rows = train.count()
     train = _dealt(train, train_rows).cache()
     test = split.where(F.col("split") == "test")
-    results = []
-    for i, params in enumerate(models.churn_candidates(n_trees, seed), start=1):
-        model = models.fit_classifier(train, fops.CHURN_FEATURES, "is_churned", params, "weight")
+    results, candidates = [], models.churn_candidates(n_trees, seed)
+    fitted = models.fit_candidates(
+        spark, lambda params: models.fit_classifier(train, fops.CHURN_FEATURES, "is_churned", params, "weight"), candidates)
+    for i, (params, model) in enumerate(zip(candidates, fitted), start=1):
         scored = models.positive_probability(model, test)
         m = models.classification_metrics(scored, "score", "is_churned").collect()[0].asDict()
         path = models.log_run(spark, paths["runs"], "churn", i, params, m, train_rows, model, paths["models"])
@@ -246,9 +247,9 @@ def ltv_train_and_select(spark: SparkSession, root: str, as_of=AS_OF, n_trees: i
     train_rows = train.count()
     train = _dealt(train, train_rows).cache()
     test = split.where(F.col("split") == "test")
-    results = []
-    for i, params in enumerate(models.ltv_candidates(n_trees, seed), start=1):
-        model = models.fit_regressor(train, fops.LTV_FEATURES, "ltv_30d", params)
+    results, candidates = [], models.ltv_candidates(n_trees, seed)
+    fitted = models.fit_candidates(spark, lambda params: models.fit_regressor(train, fops.LTV_FEATURES, "ltv_30d", params), candidates)
+    for i, (params, model) in enumerate(zip(candidates, fitted), start=1):
         pred = model.transform(test)
         m = models.regression_metrics(pred, "prediction", "ltv_30d").collect()[0].asDict()
         path = models.log_run(spark, paths["runs"], "ltv", i, params, m, train_rows, model, paths["models"])

@@ -2,9 +2,11 @@
 
 import os
 import tempfile
+import threading
 
 from pyspark.sql import functions as F
 
+from gamepulse.operators import models
 from gamepulse.plans import training
 from gamepulse.sources import store
 
@@ -36,3 +38,13 @@ def test_ltv_train_and_select(spark, sf):
     assert sum(r.is_champion for r in out) == 1
     best = min(out, key=lambda r: (r.rmse, r.candidate))
     assert best.is_champion
+
+
+def test_candidates_are_fitted_at_the_same_time(spark):
+    together = threading.Barrier(2, timeout=30)
+
+    def fit(params):
+        together.wait()  # passes only while both candidates are being fitted
+        return params["n"] * 10
+
+    assert models.fit_candidates(spark, fit, [{"n": 1}, {"n": 2}]) == [10, 20]
