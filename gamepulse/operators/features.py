@@ -49,15 +49,21 @@ def activity_profile(activity: DataFrame) -> DataFrame:
     )
 
 
-def spend_until_last_active(profile: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Per player with activity: purchases dated on or before their last active day."""
-    per_day = purchases.groupBy("user_id", F.col("purchase_date").alias("day")).agg(
-        F.sum(F.col("purchase_amount").cast("decimal(38,4)")).alias("spend")
-    )
-    joined = per_day.join(profile.select("user_id", "last_active_date"), "user_id").where(
-        F.col("day") <= F.col("last_active_date")
-    )
-    return joined.groupBy("user_id").agg(F.sum("spend").cast("double").alias("total_spent"))
+def with_spent_until(rows: DataFrame, purchases: DataFrame, day: str, same_day_only: bool = False) -> DataFrame:
+    """Add ``total_spent``: what the row's player had spent up to ``day``, 0 if nothing.
+
+    A player's purchases, summed per day, are joined as one list, so ``rows`` are used only once. With
+    ``same_day_only`` the total is 0 on days without a purchase.
+    """
+    spend = F.sum(F.col("purchase_amount").cast("decimal(38,4)")).alias("spend")
+    per_day = purchases.groupBy("user_id", F.col("purchase_date").alias("day")).agg(spend)
+    lists = per_day.groupBy("user_id").agg(F.collect_list(F.struct("day", "spend")).alias("_paid"))
+    zero = F.lit(0).cast("decimal(38,4)")
+    until = F.filter("_paid", lambda paid: paid["day"] <= F.col(day))
+    total = F.aggregate(until, zero, lambda sum_, paid: (sum_ + F.coalesce(paid["spend"], zero)).cast("decimal(38,4)")).cast("double")
+    if same_day_only:
+        total = F.when(F.exists("_paid", lambda paid: (paid["day"] == F.col(day)) & paid["spend"].isNotNull()), total)
+    return rows.join(lists, "user_id", "left").withColumn("total_spent", F.coalesce(total, F.lit(0.0))).drop("_paid")
 
 
 def churn_label(activity: DataFrame, as_of, inactive_days: int = 14) -> DataFrame:
@@ -72,16 +78,15 @@ def churn_features(activity: DataFrame, purchases: DataFrame, as_of, inactive_da
     """Eight churn features and the label per player with activity (inputs already cut at
     ``as_of``). ``compat=True`` squares ``active_days`` as a fan-out join of the player's days
     with themselves does."""
-    prof = activity_profile(activity)
-    spent = spend_until_last_active(prof, purchases)
+    prof = with_spent_until(activity_profile(activity), purchases, "last_active_date")
     cutoff = F.date_sub(F.lit(as_date(as_of)), inactive_days)
     active_days = F.col("active_days") * F.col("active_days") if compat else F.col("active_days")
-    return prof.join(spent, "user_id", "left").select(
+    return prof.select(
         "user_id",
         "max_level",
         "total_playtime",
         "total_gacha",
-        F.coalesce("total_spent", F.lit(0.0)).alias("total_spent"),
+        "total_spent",
         F.lit(None).cast("double").alias("churn_risk_score"),
         active_days.cast("long").alias("active_days"),
         "avg_daily_playtime",
@@ -95,8 +100,7 @@ def ltv_features(activity: DataFrame, purchases: DataFrame, compat: bool = False
     """Five lifetime-value features, spend until the last active day, and the target ``ltv_30d``
     (lifetime purchase total). ``compat=True`` multiplies the purchase count by the player's
     active days and takes the largest single-day purchase total as the target."""
-    prof = activity_profile(activity)
-    spent = spend_until_last_active(prof, purchases)
+    prof = with_spent_until(activity_profile(activity), purchases, "last_active_date")
     per_day = purchases.groupBy("user_id", "purchase_date").agg(
         F.sum(F.col("purchase_amount").cast("decimal(38,4)")).alias("day_total"),
         F.count(F.lit(1)).alias("n"),
@@ -107,14 +111,14 @@ def ltv_features(activity: DataFrame, purchases: DataFrame, compat: bool = False
         F.sum("day_total").cast("double").alias("lifetime"),
         F.max("day_total").cast("double").alias("best_day"),
     )
-    out = prof.join(spent, "user_id", "left").join(pay, "user_id", "left")
+    out = prof.join(pay, "user_id", "left")
     count = F.coalesce("purchase_count", F.lit(0))
     if compat:
         count = count * F.col("active_days")
     target = F.col("best_day") if compat else F.col("lifetime")
     return out.select(
         "user_id", "max_level", "total_playtime", "total_gacha",
-        F.coalesce("total_spent", F.lit(0.0)).alias("total_spent"),
+        "total_spent",
         count.cast("long").alias("purchase_count"),
         "avg_purchase_amount",
         F.coalesce(target, F.lit(0.0)).alias("ltv_30d"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions.ranking import running_sum, running_sums
-from gamepulse.operators.features import spend_until_last_active
+from gamepulse.operators.features import with_spent_until
 from gamepulse.sources.tables import as_date
 
 SNAPSHOT_COLUMNS = [
@@ -32,13 +32,6 @@ def user_day_totals(activity: DataFrame) -> DataFrame:
     )
 
 
-def daily_spend(purchases: DataFrame) -> DataFrame:
-    """Per player and purchase day: amount spent (summed as decimals)."""
-    return purchases.groupBy("user_id", F.col("purchase_date").alias("day")).agg(
-        F.sum(F.col("purchase_amount").cast("decimal(38,4)")).alias("spend")
-    )
-
-
 def user_daily_snapshot(activity: DataFrame, purchases: DataFrame, compat: bool = False) -> DataFrame:
     """Cumulative snapshot on each active day of each player.
 
@@ -46,35 +39,13 @@ def user_daily_snapshot(activity: DataFrame, purchases: DataFrame, compat: bool
     on inactive days. ``compat=True`` keeps the running total only on days that also have a
     purchase (0 otherwise), which is what a same-date join of the two daily tables gives.
     """
-    act = user_day_totals(activity).withColumn("active", F.lit(True)).withColumn("spend", F.lit(None).cast("decimal(38,4)"))
-    pay = daily_spend(purchases).select(
-        "user_id", "day",
-        F.lit(None).cast("long").alias("level"),
-        F.lit(0).cast("long").alias("playtime"),
-        F.lit(0).cast("long").alias("gacha"),
-        F.lit(False).alias("active"),
-        "spend",
-    )
-    days = act.unionByName(pay)
-    # RANGE frame: a purchase row and an activity row of the same day are peers, so the
-    # activity row's running spend includes that day's purchases.
-    w = Window.partitionBy("user_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    running_spend = F.coalesce(F.sum("spend").over(w), F.lit(0)).cast("double")
-    if compat:
-        day_spend = F.sum("spend").over(Window.partitionBy("user_id", "day"))
-        running_spend = F.when(day_spend.isNotNull(), running_spend).otherwise(F.lit(0.0))
-    snap = days.select(
-        "user_id",
-        F.col("day").alias("snapshot_date"),
-        "level",
-        F.sum("playtime").over(w).cast("long").alias("total_playtime"),
-        F.sum("gacha").over(w).cast("long").alias("total_gacha"),
-        running_spend.alias("total_spent"),
-        F.col("day").alias("last_login_date"),
-        F.lit(None).cast("double").alias("churn_risk_score"),
-        "active",
-    )
-    return snap.where("active").select(*SNAPSHOT_COLUMNS)
+    upto = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = user_day_totals(activity).select(
+        "user_id", "day", "level", F.sum("playtime").over(upto).cast("long").alias("total_playtime"),
+        F.sum("gacha").over(upto).cast("long").alias("total_gacha"))
+    return with_spent_until(days, purchases, "day", same_day_only=compat).select(
+        "user_id", F.col("day").alias("snapshot_date"), "level", "total_playtime", "total_gacha", "total_spent",
+        F.col("day").alias("last_login_date"), F.lit(None).cast("double").alias("churn_risk_score"))
 
 
 def last_snapshots(activity: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -82,10 +53,9 @@ def last_snapshots(activity: DataFrame, purchases: DataFrame) -> DataFrame:
     totals = user_day_totals(activity).groupBy("user_id").agg(
         F.max("day").alias("last_active_date"), F.max_by("level", "day").alias("level"),
         F.sum("playtime").cast("long").alias("total_playtime"), F.sum("gacha").cast("long").alias("total_gacha"))
-    spent = spend_until_last_active(totals, purchases)
-    return totals.join(spent, "user_id", "left").select(
+    return with_spent_until(totals, purchases, "last_active_date").select(
         "user_id", F.col("last_active_date").alias("snapshot_date"), "level", "total_playtime", "total_gacha",
-        F.coalesce("total_spent", F.lit(0.0)).alias("total_spent"), F.col("last_active_date").alias("last_login_date"),
+        "total_spent", F.col("last_active_date").alias("last_login_date"),
         F.lit(None).cast("double").alias("churn_risk_score"))
 
 

@@ -20,14 +20,14 @@ FEATURE_PAYMENTS = ["purchase_id", "user_id", "purchase_date", "purchase_amount"
 
 def churn_features(spark: SparkSession, root: str, as_of=AS_OF, inactive_days: int = 14, compat: bool = False) -> DataFrame:
     """Per-player churn features and the churn label."""
-    act = inputs.activity(spark, root, as_of, FEATURE_ACTIVITY)
+    act = inputs.player_days(spark, root, as_of, FEATURE_ACTIVITY)
     pur = inputs.payments(spark, root, as_of, FEATURE_PAYMENTS)
     return ops.churn_features(act, pur, as_of, inactive_days, compat)
 
 
 def ltv_features(spark: SparkSession, root: str, as_of=AS_OF, compat: bool = False) -> DataFrame:
     """Per-player lifetime-value features and target."""
-    act = inputs.activity(spark, root, as_of, FEATURE_ACTIVITY)
+    act = inputs.player_days(spark, root, as_of, FEATURE_ACTIVITY)
     pur = inputs.payments(spark, root, as_of, FEATURE_PAYMENTS)
     return ops.ltv_features(act, pur, compat)
 

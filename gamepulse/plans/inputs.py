@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.schemas import EVENT_DAY
-from gamepulse.sources.tables import as_date, once, read_table
+from gamepulse.sources.tables import as_date, dealt, once, read_table
 
 
-def table(spark: SparkSession, root: str, name: str, as_of=None, columns: list[str] | None = None) -> DataFrame:
-    """One row per delivered record of ``name`` with event day before ``as_of`` (if given)."""
+def table(spark: SparkSession, root: str, name: str, as_of=None, columns: list[str] | None = None,
+          together: list[str] | None = None) -> DataFrame:
+    """One row per delivered record of ``name`` with event day before ``as_of`` (if given).
+
+    ``together`` names columns that copies of a record share and that the job groups by: rows equal
+    in them meet in one task, and are moved once for both purposes."""
     df = read_table(spark, root, name)
+    rows = df.count() if together else 0
     if as_of is not None and name in EVENT_DAY:
         df = df.where(F.expr(EVENT_DAY[name]) < F.lit(as_date(as_of)))
-    df = once(df, name)
+    df = once(dealt(df, rows, *together) if together else df, name)
     return df.select(*columns) if columns else df
 
 
@@ -24,6 +29,11 @@ def activity(spark, root, as_of=None, columns=None) -> DataFrame:
     return table(spark, root, "daily_activity", as_of, columns)
 
 
+def player_days(spark, root, as_of=None, columns=None) -> DataFrame:
+    """The activity with all days of a player in one task."""
+    return table(spark, root, "daily_activity", as_of, columns, ["user_id"])
+
+
 def payments(spark, root, as_of=None, columns=None) -> DataFrame:
     return table(spark, root, "purchases", as_of, columns)
 

@@ -20,7 +20,7 @@ PAYMENT_INPUT = ["purchase_id", "user_id", "purchase_date", "purchase_amount"]
 
 def user_daily_snapshot(spark: SparkSession, root: str, as_of=AS_OF, compat: bool = False) -> DataFrame:
     """Cumulative per-player snapshot on every active day: level, running playtime, draws, spend."""
-    act = inputs.activity(spark, root, as_of, SNAPSHOT_INPUT)
+    act = inputs.player_days(spark, root, as_of, SNAPSHOT_INPUT)
     pur = inputs.payments(spark, root, as_of, PAYMENT_INPUT)
     return ops.user_daily_snapshot(act, pur, compat)
 
@@ -32,7 +32,7 @@ def purchase_sequence(spark: SparkSession, root: str, compat: bool = False) -> D
 
 def latest_snapshot(spark: SparkSession, root: str, as_of=AS_OF, per_user: bool = False) -> DataFrame:
     """Snapshot rows of the table-wide last day, or each player's latest row."""
-    latest = ops.last_snapshots(inputs.activity(spark, root, as_of, SNAPSHOT_INPUT), inputs.payments(spark, root, as_of, PAYMENT_INPUT))
+    latest = ops.last_snapshots(inputs.player_days(spark, root, as_of, SNAPSHOT_INPUT), inputs.payments(spark, root, as_of, PAYMENT_INPUT))
     return latest if per_user else ops.latest_snapshot(latest)
 
 

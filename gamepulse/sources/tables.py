@@ -59,6 +59,20 @@ def once(df: DataFrame, table: str) -> DataFrame:
     return df if keys is None else df.dropDuplicates(keys)
 
 
+#: Rows of a table that one task groups or sorts at a time; bounds its memory.
+TASK_ROWS = 500_000
+
+
+def dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Bring rows with equal ``keys`` together, in more partitions than usual if ``rows`` ask for them.
+
+    What follows groups, joins and orders by these keys without moving the rows again.
+    """
+    parts = -(-rows // TASK_ROWS)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *keys) if parts > usual else df.repartition(*keys)
+
+
 def as_date(value) -> dt.date:
     """Accept a ``date``, a ``datetime`` or an ISO string."""
     if isinstance(value, dt.datetime):

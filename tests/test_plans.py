@@ -56,3 +56,12 @@ def test_sum_of_lowest_matches_brute_force(spark):
 def test_placebo_broadcasts_only_the_straddling_buckets(spark, sf):
     joins = [line for line in _plan(experiments.placebo_test(spark, sf)).splitlines() if "Join" in line and "__b" in line]
     assert joins and all("BroadcastHashJoin" in line and "BuildRight" in line for line in joins)
+
+
+@pytest.mark.parametrize("job", [features.churn_features, players.user_daily_snapshot], ids=lambda j: j.__name__)
+def test_activity_is_moved_and_read_once(spark, sf, job):
+    """The activity is read once, and its deal by player serves all that follows."""
+    plan = _plan(job(spark, sf)).split("Initial Plan")[-1]
+    assert plan.count("ReadSchema: struct<user_id:string,event_date:date") == 1
+    assert "hashpartitioning(user_id#" in plan and ", event_date#" not in "".join(
+        line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(" in line)
