@@ -38,11 +38,17 @@ def activity_audit(stored: DataFrame, derived: DataFrame) -> DataFrame:
 
     Both sides have one row per player and day. A null differs from every value, but not from a null.
     """
-    side = lambda df, name: df.select("user_id", "event_date", F.struct(*AUDITED).alias(name))
-    pairs = side(stored, "s").join(side(derived, "d"), ["user_id", "event_date"], "full")
-    both = F.col("s").isNotNull() & F.col("d").isNotNull()
-    gap = F.coalesce("s.playtime_minutes", F.lit(0)) - F.coalesce("d.playtime_minutes", F.lit(0))
+    def side(df: DataFrame, mine: str) -> DataFrame:
+        alone = F.when(F.col("user_id").isNull() | F.col("event_date").isNull(), mine)  # matches nothing
+        figures = (F.when(F.lit(name == mine), F.col(c)).alias(f"{name}_{c}") for name in "sd" for c in AUDITED)
+        return df.select("user_id", "event_date", alone.alias("alone"), *(F.lit(name == mine).alias(name) for name in "sd"), *figures)
+
+    # both sides are grouped together: where each has a player's days in one task, no row is moved for it
+    pairs = side(stored, "s").unionByName(side(derived, "d")).groupBy("user_id", "event_date", "alone").agg(
+        *(F.max(c).alias(c) for c in ["s", "d", *(f"{name}_{c}" for name in "sd" for c in AUDITED)]))
+    both = F.col("s") & F.col("d")
+    gap = F.coalesce("s_playtime_minutes", F.lit(0)) - F.coalesce("d_playtime_minutes", F.lit(0))
     return pairs.groupBy("event_date").agg(
-        F.count_if(both).alias("matched"), F.count_if(F.col("d").isNull()).alias("stored_only"), F.count_if(F.col("s").isNull()).alias("logged_only"),
-        *(F.count_if(both & ~F.col(f"s.{c}").eqNullSafe(F.col(f"d.{c}"))).alias(name) for c, name in AUDITED.items()),
+        F.count_if(both).alias("matched"), F.count_if(~F.col("d")).alias("stored_only"), F.count_if(~F.col("s")).alias("logged_only"),
+        *(F.count_if(both & ~F.col(f"s_{c}").eqNullSafe(F.col(f"d_{c}"))).alias(name) for c, name in AUDITED.items()),
         F.sum(gap).alias("playtime_gap"))

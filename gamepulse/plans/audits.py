@@ -15,7 +15,8 @@ def gacha_odds_audit(spark: SparkSession, root: str, alpha: float = 0.05) -> Dat
 
 def activity_audit(spark: SparkSession, root: str) -> DataFrame:
     """Days on which the stored activity disagrees with the raw logs and may need ``repair_days``."""
-    return ops.activity_audit(inputs.activity(spark, root), sessions.build_activity(spark, root))
+    rows = sessions.largest_log(spark, root)
+    return ops.activity_audit(inputs.player_days(spark, root, rows=rows), sessions.build_activity(spark, root, rows))
 
 
 ACTIVITY_AUDIT_SQL = f"""

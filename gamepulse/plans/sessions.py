@@ -38,13 +38,25 @@ def measured_concurrency(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def build_activity(spark: SparkSession, root: str) -> DataFrame:
-    """One activity row per player and day, rolled up from the session, battle and draw logs."""
-    return ops.build_activity(
-        inputs.table(spark, root, "session_log", None, ["session_id", "user_id", "login_time", "session_duration"]),
-        inputs.table(spark, root, "stage_clear_log", None, ["battle_id", "user_id", "event_date", "clear_yn", "used_item_yn"]),
-        read_table(spark, root, "gacha_history", ["user_id", "gacha_date", "result_grade"]),
-    )
+ACTIVITY_LOGS = {
+    "session_log": ["session_id", "user_id", "login_time", "session_duration"],
+    "stage_clear_log": ["battle_id", "user_id", "event_date", "clear_yn", "used_item_yn"],
+    "gacha_history": ["user_id", "gacha_date", "result_grade"],
+}
+
+
+def largest_log(spark: SparkSession, root: str) -> int:
+    """Rows of the largest log that the activity is rolled up from."""
+    return max(read_table(spark, root, name).count() for name in ACTIVITY_LOGS)
+
+
+def build_activity(spark: SparkSession, root: str, rows: int | None = None) -> DataFrame:
+    """One activity row per player and day, rolled up from the session, battle and draw logs.
+
+    The logs are dealt by player for their largest number of ``rows``, so a task's share stays the same
+    however large they are."""
+    rows = largest_log(spark, root) if rows is None else rows
+    return ops.build_activity(*(inputs.table(spark, root, name, None, columns, ["user_id"], rows) for name, columns in ACTIVITY_LOGS.items()))
 
 
 LATE_ROW_TABLES = ["daily_activity", "session_log", "gacha_history", "stage_clear_log", "purchases"]

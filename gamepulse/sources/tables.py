@@ -53,10 +53,12 @@ def read_days(spark: SparkSession, root: str, name: str, start, end, columns: li
     return df.select(*columns) if columns else df
 
 
-def once(df: DataFrame, table: str) -> DataFrame:
-    """Keep one row per delivered record: re-delivered copies of a record count once."""
+def once(df: DataFrame, table: str, shared: list[str] | None = None) -> DataFrame:
+    """Keep one row per delivered record: re-delivered copies of a record count once.
+
+    Copies also agree in the ``shared`` columns; rows dealt by those are not moved again."""
     keys = COPY_KEYS.get(table)
-    return df if keys is None else df.dropDuplicates(keys)
+    return df if keys is None else df.dropDuplicates([*dict.fromkeys([*(shared or []), *keys])])
 
 
 #: Rows of a table that one task groups or sorts at a time; bounds its memory.

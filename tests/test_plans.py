@@ -3,7 +3,8 @@ filters and column lists reach the Parquet scan."""
 
 import pytest
 
-from gamepulse.plans import battles, engagement, experiments, features, gacha, kpi, players, sessions
+from gamepulse.plans import audits, battles, engagement, experiments, features, gacha, kpi, players, sessions
+from gamepulse.sources import tables
 from gamepulse.sources.tables import read_days
 
 JOBS = [
@@ -65,3 +66,14 @@ def test_activity_is_moved_and_read_once(spark, sf, job):
     assert plan.count("ReadSchema: struct<user_id:string,event_date:date") == 1
     assert "hashpartitioning(user_id#" in plan and ", event_date#" not in "".join(
         line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(" in line)
+
+
+def test_large_logs_take_more_tasks_and_are_moved_once(spark, sf, monkeypatch):
+    """A task's share of the audited rows does not grow with the tables."""
+    monkeypatch.setattr(tables, "TASK_ROWS", 1000)
+    rows = sessions.largest_log(spark, sf)
+    plan = _plan(audits.activity_audit(spark, sf)).split("Initial Plan")[-1]
+    moves = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(" in line]
+    by_player = [move for move in moves if move.startswith("user_id#")]
+    assert len(by_player) == 4 and len(moves) == 5  # each table by player, then the sums of the days
+    assert all(f", {-(-rows // 1000)})" in move for move in by_player)
