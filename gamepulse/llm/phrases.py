@@ -1,6 +1,6 @@
 """Collocations: phrases whose words occur together far more often than each part alone.
 
-A first pass finds the words and pairs of words that are frequent at all. In the second, every slice of
+A first pass counts hashes of all phrases and finds those that are frequent at all. In the second, every slice of
 texts gets an FM-index over the ids of such words: the words before and after each occurrence, in the
 order of what follows and of what precedes it. A phrase is a pair of intervals, one in either order, and
 all phrases of a length are found at once by extending those one word shorter, to the left and to the
@@ -28,8 +28,12 @@ CONTAINED_PERCENT = 50
 TOP = 2000
 #: Text bytes in one index; bounds a task's memory. One longer text is indexed alone.
 INDEX_BYTES = 2 << 20
-#: Words and pairs of words are told apart by so many bits when frequent ones are looked up.
-CELL_BITS = 26
+#: Phrases are told apart by so many bits when frequent ones are looked up, and by more when counted.
+CELL_BITS, KEY_BITS = 26, 32
+#: Keys are counted in blocks that agree in all but so many bits.
+BLOCK_BITS = 22
+#: Keys that a task sums up before it passes their counts on; bounds its memory.
+KEYS_AT_ONCE = 1 << 23
 _NO_LANGUAGE = "und"
 _BREAK = texts.byte_class(b".,;:!?\n\v\f\r")
 _IN_WORD = ~(_BREAK | texts.byte_class(b" \t"))
@@ -90,7 +94,7 @@ class PhraseIndex:
 class _Tokens:
     """The words of a slice of texts: where they stand, which pieces they share, and their keys.
 
-    Keys of words and of pairs of neighbours are 64-bit hashes that differ between languages.
+    Keys of words and phrases are 64-bit hashes that differ between languages.
     """
 
     def __init__(self, batch: pa.RecordBatch):
@@ -101,44 +105,93 @@ class _Tokens:
         self.keys = texts.mix(words ^ batch["language"].to_numpy().view(np.uint64)[self.row])
         breaks = np.cumsum(_BREAK[self.data])[self.starts]
         self.joined = (self.row[1:] == self.row[:-1]) & (breaks[1:] == breaks[:-1])
-        self.pairs = texts.mix(self.keys[:-1] * np.uint64(31) + self.keys[1:])
+
+    def phrase_keys(self, max_words: int) -> Iterator[np.ndarray]:
+        """For each length up to ``max_words``: the keys of all phrases, in order."""
+        keys, joined = self.keys, np.ones(len(self.keys), bool)
+        yield keys
+        for length in range(2, max_words + 1):
+            keys = _longer(keys[:-1], self.keys[length - 1 :])
+            joined = joined[:-1] & self.joined[length - 2 :]
+            yield keys[joined]
+
+
+def _longer(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of phrases with one more word at their end."""
+    return texts.mix(phrases * np.uint64(31) + words)
 
 
 def _cells(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
-def _frequent_cells(docs: DataFrame, min_count: int) -> np.ndarray:
-    """A bit for each cell of keys that has a word or a pair of words with at least ``min_count`` occurrences.
+def _packed(keys: np.ndarray, min_count: int) -> pa.RecordBatch:
+    """How often each key occurs, up to ``min_count``: three bytes a key instead of a row."""
+    keys, counts = np.unique(keys, return_counts=True)
+    counts = np.minimum(counts, min_count).astype(np.min_scalar_type(min_count))
+    parts = np.bincount(keys >> np.uint32(16), minlength=1 << KEY_BITS - 16).astype(np.uint32).reshape(-1, 1 << BLOCK_BITS - 16)
+    ends = np.cumsum(parts.sum(1))
+    low, rows = keys.astype(np.uint16), []
+    for block in np.flatnonzero(parts.any(1)):
+        at = slice(ends[block - 1] if block else 0, ends[block])
+        rows.append((int(block), parts[block].tobytes(), low[at].tobytes(), counts[at].tobytes()))
+    columns = zip(*rows) if rows else ([], [], [], [])
+    types = pa.int32(), pa.binary(), pa.binary(), pa.binary()
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["block", "parts", "low", "counts"])
 
-    However many words there are, this takes ``2 ** CELL_BITS`` bits. Keys are counted by half of their
-    bits to move less; words that then pass for frequent ones are merely counted again.
+
+def _frequent_cells(docs: DataFrame, max_words: int, min_count: int) -> np.ndarray:
+    """A bit for each cell of keys that has a phrase with at least ``min_count`` occurrences.
+
+    However many phrases there are, this takes ``2 ** CELL_BITS`` bits. Keys are counted by half of their
+    bits to move less; phrases that then pass for frequent ones are merely counted again.
     """
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in texts.pieces(batches, "text", INDEX_BYTES):
-            found = _Tokens(batch)
-            for keys in (found.keys, found.pairs[found.joined]):
-                keys, counts = np.unique((keys >> np.uint64(32)).astype(np.uint32), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int32)), pa.array(counts.astype(np.int32))], ["key", "n"])
-
-    counts = docs.mapInArrow(run, "key int, n int").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    cell = F.shiftrightunsigned("key", 32 - CELL_BITS) + 1
-    blocks = counts.groupBy(F.bitmap_bucket_number(cell).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
+            for keys in _Tokens(batch).phrase_keys(max_words):
+                held.append((keys >> np.uint64(64 - KEY_BITS)).astype(np.uint32))
+                size += len(keys)
+            if size >= KEYS_AT_ONCE:
+                yield _packed(np.concatenate(held), min_count)
+                held, size = [], 0
+        if size:
+            yield _packed(np.concatenate(held), min_count)
+
+    def frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found() -> pa.RecordBatch:
+            cells = (total.reshape(-1, 1 << KEY_BITS - CELL_BITS) >= min_count).any(1)
+            return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([np.packbits(cells, bitorder="little").tobytes()])], ["block", "bits"])
+
+        current, total = None, np.zeros(1 << BLOCK_BITS, np.uint32)
+        for batch in batches:
+            for block, *packed in zip(*(column.to_pylist() for column in batch.columns)):
+                if block != current:
+                    if current is not None:
+                        yield found()
+                    current, total[:] = block, 0
+                parts, low, counts = (np.frombuffer(x, t) for x, t in zip(packed, (np.uint32, np.uint16, np.min_scalar_type(min_count))))
+                total[np.repeat(np.arange(len(parts)) << 16, parts) + low] += counts
+        if current is not None:
+            yield found()
+
+    counted = docs.mapInArrow(count, "block int, parts binary, low binary, counts binary")
+    blocks = counted.repartition("block").sortWithinPartitions("block").mapInArrow(frequent, "block int, bits binary")
     bits = np.zeros((1 << CELL_BITS) // 8, np.uint8)
     for block, found in blocks.collect():
-        bits[(block - 1) * len(found) : block * len(found)] = np.frombuffer(found, np.uint8)
+        bits[block * len(found) : (block + 1) * len(found)] = np.frombuffer(found, np.uint8)
     return bits
 
 
 def phrase_counts(docs: DataFrame, max_words: int, min_count: int) -> DataFrame:
     """How often each phrase of up to ``max_words`` words occurs per language, and, as phrase "", all words.
 
-    All phrases with at least ``min_count`` occurrences are there. Their words and pairs of neighbours
-    are as frequent, so a first pass over the texts finds out which others need no index.
+    All phrases with at least ``min_count`` occurrences are there. A first pass over the texts finds out
+    which others need no count, and which words no index: those without a frequent neighbour.
     """
     docs = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(_NO_LANGUAGE)).alias("lang"), F.col("text").cast("string"))
     docs = docs.withColumn("language", F.xxhash64("lang"))
-    shared = docs.sparkSession.sparkContext.broadcast(_frequent_cells(docs, min_count))
+    shared = docs.sparkSession.sparkContext.broadcast(_frequent_cells(docs, max_words, min_count))
 
     def frequent(keys: np.ndarray) -> np.ndarray:
         cells = _cells(keys)
@@ -149,7 +202,7 @@ def phrase_counts(docs: DataFrame, max_words: int, min_count: int) -> DataFrame:
         totals = np.bincount(found.row, minlength=batch.num_rows)
         yield batch["lang"], pa.array([""] * len(totals)), totals
         known = frequent(found.keys)
-        linked = found.joined & known[:-1] & known[1:] & frequent(found.pairs)
+        linked = found.joined & known[:-1] & known[1:] & frequent(_longer(found.keys[:-1], found.keys[1:]))
         distinct, first, ids = np.unique(found.keys[known], return_index=True, return_inverse=True)
         at = np.flatnonzero(known)[first]
         raw = found.data.tobytes()
@@ -162,6 +215,11 @@ def phrase_counts(docs: DataFrame, max_words: int, min_count: int) -> DataFrame:
         runs, last = ids[before | after] + 1, ~after[before | after]
         index = PhraseIndex(np.insert(runs, np.flatnonzero(last) + 1, 0), max_words)
         for phrases, counts in index.phrases():
+            keys = distinct[phrases[:, 0] - 1]
+            for column in phrases.T[1:]:
+                keys = _longer(keys, distinct[column - 1])
+            some = frequent(keys)
+            phrases, counts = phrases[some], counts[some]
             parts = [words.take(pa.array(column - 1)) for column in phrases.T]
             yield lang.take(pa.array(phrases[:, 0] - 1)), pc.binary_join_element_wise(*parts, " "), counts
 

@@ -56,3 +56,9 @@ def test_collocations_equal_plain_counting(spark, max_words):
     got = phrases.collocations(docs, max_words, min_count=4, top=25).collect()
     assert {tuple(row) for row in got} == expected(rows, 4, 25, max_words)
     assert phrases.collocations(docs.limit(0)).count() == 0
+
+
+def test_rare_phrases_of_frequent_pairs_are_not_counted(spark):
+    docs = spark.createDataFrame([("red sun. sun dog. " * 5 + "red sun dog.", "en")], "text string, lang string")
+    got = {row.phrase: row.n for row in phrases.phrase_counts(docs, 3, 4).collect()}
+    assert got == {"": 23, "red": 6, "sun": 11, "dog": 6, "red sun": 6, "sun dog": 6}
