@@ -52,41 +52,43 @@ def _universal(count: int) -> tuple[np.ndarray, np.ndarray]:
     return draw.integers(0, 1 << 32, count, np.uint32) | np.uint32(1), draw.integers(0, 1 << 32, count, np.uint32)
 
 
-def band_keys(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """Per non-empty set, a row of keys: for each band, one per depth."""
-    count = BANDS * DEPTHS[0]
-    factors, shifts = _universal(count)
+def set_minima(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Per non-empty set, a row with the minimum of each hash."""
     values = (hashes >> np.uint64(32)).astype(np.uint32)
-    minima = np.stack([np.minimum.reduceat(values * a + b, firsts) for a, b in zip(factors, shifts)])
-    keys = []
+    return np.stack([np.minimum.reduceat(values * a + b, firsts) for a, b in zip(*_universal(BANDS * DEPTHS[0]))], 1)
+
+
+def band_keys(minima: np.ndarray) -> np.ndarray:
+    """Per row of minima, a row of keys: for each band, one per depth."""
+    columns, keys = minima.T.copy(), []
     for band in range(BANDS):
-        key = np.full(len(firsts), band, np.uint64)
+        key = np.full(len(minima), band, np.uint64)
         for depth in range(DEPTHS[-1]):
-            key = texts.mix(key * np.uint64(31) + minima[(band * DEPTHS[0] + depth) % count])
+            key = texts.mix(key * np.uint64(31) + columns[(band * DEPTHS[0] + depth) % len(columns)])
             if depth + 1 in DEPTHS:
                 keys.append(key)
     return np.stack(keys, 1).view(np.int64)
 
 
 def _sketches(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: number of shingles, a key that equal sets share, and the band keys."""
+    """Per document: number of shingles, a key that equal sets share, and the minima, which take less room than band keys."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in texts.pieces(batches, "text"):
             hashes, firsts = shingle_sets(batch["text"], words)
             sizes = np.diff(firsts)
             some = np.flatnonzero(sizes)
             if not len(some):
-                sums, keys = np.zeros((0, 2), np.uint64), np.zeros((0, BANDS * len(DEPTHS)), np.int64)
+                sums, minima = np.zeros((0, 2), np.uint64), np.zeros((0, BANDS * DEPTHS[0]), np.uint32)
             else:
                 wide = np.stack([texts.mix(hashes), texts.mix(hashes ^ np.uint64(0x5851F42D4C957F2D))], 1)
-                sums, keys = np.add.reduceat(wide, firsts[some]), band_keys(hashes, firsts[some])
-            same, bands = [None] * len(sizes), [None] * len(sizes)
-            for row, total, key in zip(some, sums, keys):
-                same[row], bands[row] = total.tobytes(), key.tobytes()
+                sums, minima = np.add.reduceat(wide, firsts[some]), set_minima(hashes, firsts[some])
+            same, least = [None] * len(sizes), [None] * len(sizes)
+            for row, total, values in zip(some, sums, minima):
+                same[row], least[row] = total.tobytes(), values.tobytes()
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(same, pa.binary()),
-                                              pa.array(bands, pa.binary())], ["id", "n_shingles", "same", "bands"])
+                                              pa.array(least, pa.binary())], ["id", "n_shingles", "same", "minima"])
 
-    return docs.mapInArrow(run, "id long, n_shingles long, same binary, bands binary")
+    return docs.mapInArrow(run, "id long, n_shingles long, same binary, minima binary")
 
 
 def _members(classes: DataFrame) -> DataFrame:
@@ -96,13 +98,14 @@ def _members(classes: DataFrame) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 2000):
                 batch = whole.slice(at, 2000)
-                keys = np.frombuffer(b"".join(batch["bands"].to_pylist()), np.int64).reshape(-1, len(DEPTHS))
+                minima = np.frombuffer(b"".join(batch["minima"].to_pylist()), np.uint32).reshape(batch.num_rows, -1)
+                keys = band_keys(minima).reshape(-1, len(DEPTHS))
                 ids = np.repeat(batch["id"].to_numpy(), BANDS)
                 sizes = np.repeat(batch["n_shingles"].to_numpy(), BANDS)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, sizes, *keys.T.copy())], ["id", "n_shingles", *names])
 
     columns = ", ".join(f"d{depth} long" for depth in DEPTHS)
-    return classes.select("id", "n_shingles", "bands").mapInArrow(run, f"id long, n_shingles long, {columns}")
+    return classes.select("id", "n_shingles", "minima").mapInArrow(run, f"id long, n_shingles long, {columns}")
 
 
 def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -111,7 +114,7 @@ def _candidates(classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]
     for depth in DEPTHS:
         key = f"d{depth}"
         by_id = F.struct("id", "n_shingles")
-        by_draw = F.struct(F.xxhash64("id", key).alias("draw"), "id", "n_shingles")
+        by_draw = F.struct(F.hash("id", key).alias("draw"), "id", "n_shingles")
         leaders = (members.groupBy(key).agg(F.min(by_id).alias("a"), F.min(by_draw).alias("b"), F.count("*").alias("n"))
                    .where("n > 1").select(key, F.struct("a.id", "a.n_shingles").alias("a"), F.struct("b.id", "b.n_shingles").alias("b")))
         leaders = stored(leaders, "bucket-leaders")

@@ -170,6 +170,12 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_sketches_take_four_bytes_a_minimum(spark, docs):
+    rows = docs.selectExpr("doc_id as id", "text")
+    sizes = {len(row.minima) for row in near_duplicates._sketches(rows, 4).collect() if row.minima is not None}
+    assert sizes == {4 * near_duplicates.BANDS * near_duplicates.DEPTHS[0]}
+
+
 def test_near_duplicates_among_many_of_one_template(spark):
     """Made-up documents share most words; only each pair's own words make it alike enough."""
     template = " ".join(f"t{i}" for i in range(165))
